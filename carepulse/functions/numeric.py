@@ -14,12 +14,13 @@ def round_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     rounding boundary by floating point. NULL when the denominator is 0 or NULL.
     """
     scale = 10 ** places
-    n = numerator.cast("bigint")
-    d = denominator.cast("bigint")
-    a = F.abs(n) * F.lit(2 * scale) + d
-    b = d * F.lit(2)
-    quotient = (a - F.pmod(a, b)).cast("double") / b
-    return F.when(d != 0, F.signum(n) * quotient / F.lit(float(scale)))
+    wide = "decimal(38,0)"  # integer arithmetic that cannot overflow for counts and sums
+    n = numerator.cast(wide)
+    d = denominator.cast(wide)
+    a = F.abs(n) * F.lit(2 * scale).cast(wide) + d
+    b = d * F.lit(2).cast(wide)
+    quotient = ((a - F.pmod(a, b)) / b).cast("double")
+    return F.when(d != 0, F.signum(n.cast("double")) * quotient / F.lit(float(scale)))
 
 
 def round_half_even(value: Column, places: int) -> Column:

@@ -25,9 +25,14 @@ def analyze(spark: SparkSession, path: str, name: str) -> None:
 
 
 def build_all_models(spark: SparkSession, location: str, store: TableStore,
-                     params: Params = DEFAULT) -> tuple[DataFrame, ClinicalModels]:
-    """Stage the raw tables and rebuild every table; one row per model with its row count."""
-    models = ClinicalModels(spark, location, params, store=store)
+                     params: Params = DEFAULT, raw: dict[str, DataFrame] | None = None
+                     ) -> tuple[DataFrame, ClinicalModels]:
+    """Stage the raw tables and rebuild every table; one row per model with its row count.
+
+    ``raw`` replaces some of the raw tables at ``location``, for example
+    with rows a load has just appended.
+    """
+    models = ClinicalModels(spark, location, params, store=store, raw=raw)
     counts: list[tuple[str, str, int]] = []
     for name in STAGING_MODELS:
         df = models.model(name)

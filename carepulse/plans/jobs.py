@@ -16,6 +16,17 @@ from carepulse.config import DEFAULT, Params
 from carepulse.operators import conditions, gaps, latest, summaries, utilization as util
 from carepulse.plans import build
 from carepulse.plans.models import ClinicalModels
+from carepulse import rules
+from carepulse.operators import evaluation as evaluation_ops
+from carepulse.operators import events as ev_ops
+from carepulse.operators import model as model_ops
+from carepulse.operators import quality
+from carepulse.operators import scores as score_ops
+from carepulse.plans import ingest as ingest_jobs
+from carepulse.plans import training
+from carepulse.sources import bundles as bundle_ops
+from carepulse.sources import flatten as flatten_ops
+from carepulse.sources.tables import ensure_checkpoint_dir, run_dir
 from carepulse.sources.tables import TableStore, read_table, work_dir
 
 
@@ -186,3 +197,304 @@ def build_all_models(spark: SparkSession, location: str, params: Params = DEFAUL
                      ) -> DataFrame:
     result, _ = build.build_all_models(spark, location, model_store(spark, location), params)
     return result
+
+
+
+# Bundles and ingestion ----------------------------------------------------------------------
+def _bundles(spark, location):
+    return read_table(spark, location, "fhir_bundles")
+
+
+def _resources(spark, location):
+    return bundle_ops.explode_bundles(_bundles(spark, location))
+
+
+def explode_bundles(spark: SparkSession, location: str) -> DataFrame:
+    return _resources(spark, location)
+
+
+def split_bad_bundles(spark: SparkSession, location: str) -> DataFrame:
+    _, rejected = bundle_ops.split_bad_bundles(_bundles(spark, location))
+    path = run_dir(spark, "quarantine")
+    rejected.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def scope_resources(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    return bundle_ops.scope_resources(_resources(spark, location),
+                                      read_table(spark, location, "requested_patients"),
+                                      rules.RESOURCE_TYPES, params.scope_from, params.scope_to)
+
+
+def _flatten(resource_type):
+    def job(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+        return flatten_ops.FLATTENERS[resource_type][1](_resources(spark, location),
+                                                        params.run_ts)
+    job.__name__ = f"flatten_{flatten_ops.FLATTENERS[resource_type][0]}"
+    job.__doc__ = f"Raw {flatten_ops.FLATTENERS[resource_type][0]} rows of the landed bundles."
+    return job
+
+
+flatten_patients = _flatten("Patient")
+flatten_conditions = _flatten("Condition")
+flatten_observations = _flatten("Observation")
+flatten_encounters = _flatten("Encounter")
+flatten_medication_requests = _flatten("MedicationRequest")
+
+
+def resource_counts(spark: SparkSession, location: str) -> DataFrame:
+    return bundle_ops.resource_counts(_resources(spark, location))
+
+
+def export_resources_json(spark: SparkSession, location: str) -> DataFrame:
+    return ingest_jobs.export_resources_json(_resources(spark, location),
+                                             run_dir(spark, "export"))
+
+
+def ingest_bundles(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    root = run_dir(spark, "ingest")
+    status = ingest_jobs.ingest_bundles(_bundles(spark, location), params.run_ts,
+                                        f"{root}/raw", f"{root}/quarantine")
+    status.write.parquet(f"{root}/status")
+    return spark.read.parquet(f"{root}/status")
+
+
+def ingest_bundles_stream(spark: SparkSession, location: str, params: Params = DEFAULT
+                          ) -> DataFrame:
+    from carepulse.streaming import bundles as stream
+    root = run_dir(spark, "ingest_stream")
+    query = stream.start_bundle_stream(spark, location, f"{root}/sink", f"{root}/checkpoint",
+                                       params.run_ts, glob="fhir_bundles.parquet")
+    query.awaitTermination()
+    return stream.read_stream_output(spark, f"{root}/sink", "status")
+
+
+def ingest_requested_patients(spark: SparkSession, location: str, params: Params = DEFAULT,
+                              dry_run: bool = False) -> DataFrame:
+    root = run_dir(spark, "ingest_requested")
+    return ingest_jobs.ingest_requested_patients(
+        _bundles(spark, location), read_table(spark, location, "requested_patients"),
+        params.run_ts, f"{root}/raw", f"{root}/quarantine", rules.RESOURCE_TYPES,
+        params.scope_from, params.scope_to, dry_run)
+
+
+def stale_patients(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    from carepulse.operators.refresh import stale_patients as stale
+    return stale(read_table(spark, location, "patients"), params.run_ts, params.stale_hours,
+                 params.stale_limit)
+
+
+# Data checks --------------------------------------------------------------------------------
+def _checked_models(spark, location, params):
+    m = _models(spark, location, params)
+    names = ("stage_patients", "stage_conditions", "stage_observations", "care_gaps",
+             "utilization", "population_health")
+    return m, {n: m.model(n) for n in names}
+
+
+def check_not_null(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    return quality.not_null_failures(_checked_models(spark, location, params)[1])
+
+
+def check_unique(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    return quality.unique_failures(_checked_models(spark, location, params)[1])
+
+
+def check_accepted_values(spark: SparkSession, location: str, params: Params = DEFAULT
+                          ) -> DataFrame:
+    return quality.accepted_value_failures(_checked_models(spark, location, params)[1])
+
+
+def check_relationships(spark: SparkSession, location: str, params: Params = DEFAULT
+                        ) -> DataFrame:
+    return quality.relationship_failures(_checked_models(spark, location, params)[1])
+
+
+def check_ranges(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    return quality.range_failures(_checked_models(spark, location, params)[1])
+
+
+def check_encounter_dates(spark: SparkSession, location: str) -> DataFrame:
+    return quality.check_encounter_dates(read_table(spark, location, "encounters"))
+
+
+def run_data_tests(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    from carepulse.plans.checks import run_checks
+    m, models = _checked_models(spark, location, params)
+    return run_checks(models, m.raw("encounters"), run_dir(spark, "checks"))
+
+
+# Events -----------------------------------------------------------------------------------
+def validate_events(spark: SparkSession, location: str) -> DataFrame:
+    return ev_ops.validate_events(read_table(spark, location, "product_events"))
+
+
+def enrich_events(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    return ev_ops.enrich_events(read_table(spark, location, "product_events"), params.run_ts)
+
+
+def validate_events_stream(spark: SparkSession, location: str, params: Params = DEFAULT
+                           ) -> DataFrame:
+    from carepulse.streaming import events as stream
+    root = run_dir(spark, "events_stream")
+    query = stream.start_event_stream(spark, location, f"{root}/sink", f"{root}/checkpoint",
+                                      params.run_ts, glob="product_events.parquet")
+    query.awaitTermination()
+    return stream.read_event_output(spark, f"{root}/sink", "validation")
+
+
+def consolidation_events(spark: SparkSession, location: str, params: Params = DEFAULT
+                         ) -> DataFrame:
+    m = _models(spark, location, params)
+    return ev_ops.consolidation_events(m.stage_conditions, m.deduped_conditions,
+                                       params.customer_id)
+
+
+def care_gap_events(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    m = _models(spark, location, params)
+    return ev_ops.care_gap_events(read_table(spark, location, "gap_scores"), m.care_gaps,
+                                  params.customer_id)
+
+
+# Published scores -------------------------------------------------------------------------
+def _evaluation_set(spark, location):
+    return evaluation_ops.evaluation_set(read_table(spark, location, "score_batches"),
+                                         read_table(spark, location, "gap_labels"))
+
+
+def roc_auc(spark: SparkSession, location: str) -> DataFrame:
+    return evaluation_ops.roc_auc(_evaluation_set(spark, location))
+
+
+def average_precision(spark: SparkSession, location: str) -> DataFrame:
+    return evaluation_ops.average_precision(_evaluation_set(spark, location))
+
+
+def threshold_metrics(spark: SparkSession, location: str, params: Params = DEFAULT
+                      ) -> DataFrame:
+    from pyspark.sql import functions as F
+    return evaluation_ops.threshold_metrics(_evaluation_set(spark, location),
+                                            F.col("high_risk_flag") == 1, "label",
+                                            params.threshold)
+
+
+def score_summary(spark: SparkSession, location: str) -> DataFrame:
+    return evaluation_ops.score_summary(read_table(spark, location, "score_batches"),
+                                        read_table(spark, location, "gap_labels"))
+
+
+def rank_outreach(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    return score_ops.rank_outreach(read_table(spark, location, "gap_scores"), params.outreach_k)
+
+
+def upsert_scores(spark: SparkSession, location: str) -> DataFrame:
+    store = TableStore(spark, run_dir(spark, "scores"))
+    store.write("gap_scores", read_table(spark, location, "gap_scores"))
+    current = store.read("gap_scores")
+    store.write("gap_scores", score_ops.upsert_scores(
+        current, read_table(spark, location, "score_batches")))
+    return store.read("gap_scores")
+
+
+# The gap-closure model ------------------------------------------------------------------------
+def _training_set(spark, location, params):
+    m = _models(spark, location, params)
+    return model_ops.training_set(m.care_gaps, m.encounter_summary,
+                                  read_table(spark, location, "gap_labels"))
+
+
+def training_set(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    return _training_set(spark, location, params)
+
+
+def stratified_split(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    split = model_ops.stratified_split(_training_set(spark, location, params), 0.2, params.seed)
+    return split.select("patient_id", "condition_type", "gap_closed_30d", "is_test")
+
+
+def scale_numeric(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    rows = _training_set(spark, location, params)
+    pre = model_ops.Preprocessor.fit(rows)
+    return rows.select("patient_id", "condition_type", *pre.scaled(rows))
+
+
+def encode_categorical(spark: SparkSession, location: str, params: Params = DEFAULT
+                       ) -> DataFrame:
+    m = _models(spark, location, params)
+    pre = model_ops.Preprocessor.fit(_training_set(spark, location, params))
+    rows = model_ops.features_for_scoring(m.care_gaps, m.encounter_summary)
+    return rows.select("patient_id", "condition_type", *pre.encoded())
+
+
+def _split_parts(spark, location, params):
+    from pyspark import StorageLevel
+    from pyspark.sql import functions as F
+    split = model_ops.stratified_split(_training_set(spark, location, params), 0.2,
+                                       params.seed).persist(StorageLevel.MEMORY_AND_DISK)
+    return (split, split.where(~F.col("is_test")).drop("is_test"),
+            split.where(F.col("is_test")).drop("is_test"))
+
+
+def fit_gbt(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    split, train, test = _split_parts(spark, location, params)
+    pre, gbt = model_ops.fit_gbt(train, model_ops.GBTSettings(seed=params.seed))
+    out = model_ops.positive_probability(gbt, pre.features(test), "probability")
+    return out.select("patient_id", "condition_type", "gap_closed_30d", "probability")
+
+
+def calibrated_model(spark: SparkSession, location: str, params: Params = DEFAULT
+                     ) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    split, train, test = _split_parts(spark, location, params)
+    model = model_ops.fit_calibrated(train, 5, model_ops.GBTSettings(seed=params.seed),
+                                     params.seed)
+    out = model.predict(test)
+    return out.select("patient_id", "condition_type", "gap_closed_30d", "probability")
+
+
+def cross_validate_auc(spark: SparkSession, location: str, params: Params = DEFAULT
+                       ) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    split, train, _ = _split_parts(spark, location, params)
+    return training.cross_validate_auc(train, 5, model_ops.GBTSettings(seed=params.seed),
+                                       params.seed)
+
+
+def model_dir(spark: SparkSession, location: str) -> str:
+    tag = hashlib.md5(location.encode()).hexdigest()[:12]
+    return work_dir(spark, "gap_model", tag)
+
+
+def train_gap_model(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    root = model_dir(spark, location)
+    return training.train_gap_model(_training_set(spark, location, params), f"{root}/model",
+                                    f"{root}/metrics", params.threshold, params.seed,
+                                    model_ops.GBTSettings(seed=params.seed))
+
+
+def score_gaps(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    root = model_dir(spark, location)
+    path = f"{root}/model"
+    if not model_ops.model_exists(spark, path):
+        # No saved model for these inputs yet: fit the calibrated model as training would.
+        _, train, _ = _split_parts(spark, location, params)
+        model_ops.fit_calibrated(train, 5, model_ops.GBTSettings(seed=params.seed),
+                                 params.seed).save(path)
+    model = model_ops.CalibratedModel.load(spark, path)
+    m = _models(spark, location, params)
+    rows = model_ops.features_for_scoring(m.care_gaps, m.encounter_summary)
+    scores = training.score(model, rows, params.run_ts, params.threshold)
+    out = run_dir(spark, "predictions")
+    file_path = training.write_predictions(scores, out, params.run_ts.date())
+    training.log_flagged(training.read_predictions(spark, file_path))
+    return training.read_predictions(spark, file_path)
+
+
+def daily_care_gap_run(spark: SparkSession, location: str, params: Params = DEFAULT
+                       ) -> DataFrame:
+    from carepulse.plans.daily import daily_run
+    return daily_run(spark, location, run_dir(spark, "daily"), params,
+                     model_path=f"{model_dir(spark, location)}/model")
