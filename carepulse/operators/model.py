@@ -191,9 +191,10 @@ def sized(df: DataFrame) -> DataFrame:
 
 
 def positive_probability(model: GBTClassificationModel, df: DataFrame, out: str) -> DataFrame:
-    scored = model.transform(df)
-    return scored.withColumn(out, vector_to_array("probability")[1]).drop(
-        "rawPrediction", "probability", "prediction")
+    """Add ``out``: the model's probability of label 1."""
+    scored = model.transform(df).withColumn("_p1", vector_to_array("probability")[1])
+    return scored.drop("rawPrediction", "probability", "prediction").withColumnRenamed(
+        "_p1", out)
 
 
 def fit_gbt(train: DataFrame, settings: GBTSettings = GBTSettings()

@@ -126,13 +126,22 @@ def population_stats(counts: DataFrame) -> DataFrame:
     so its state is as large as the number of distinct visit counts, not the
     number of patients. Percentiles are rounded to 9 places so that values
     such as 5.000000000000001 compare equal to the counts they stand for.
+    The deviation is computed from exact integer sums, so it is the
+    correctly rounded sample deviation whatever the order of summation.
     """
     ed = F.percentile(F.col("ed_visits_12mo"), [0.5, 0.75, 0.9, 0.95])
     ip = F.percentile(F.col("ip_admissions_12mo"), [0.5, 0.9])
+    wide = "decimal(38,0)"
+    x = F.col("ed_visits_12mo").cast(wide)
     stats = counts.agg(
         F.count(F.lit(1)).alias("n_patients"), ed.alias("ed"), ip.alias("ip"),
         F.avg("ed_visits_12mo").alias("avg_ed"),
-        F.stddev_samp("ed_visits_12mo").alias("stddev_ed"))
+        F.sum(x * x).alias("_ss"), F.sum(x).alias("_s"))
+    # Sample deviation from exact integer sums: sqrt((n*ss - s^2) / (n*(n-1))).
+    n = F.col("n_patients").cast(wide)
+    variance = ((n * F.col("_ss") - F.col("_s") * F.col("_s")).cast("double")
+                / (n * (n - 1)).cast("double"))
+    stats = stats.withColumn("stddev_ed", F.when(F.col("n_patients") > 1, F.sqrt(variance)))
     return stats.select(
         "n_patients",
         *[F.round(F.get(F.col("ed"), i), 9).alias(n)

@@ -21,8 +21,12 @@ METRIC_COLUMNS = ("n_train", "n_test", "prevalence", "roc_auc", "average_precisi
 
 
 def cross_validate_auc(train: DataFrame, folds: int = 5, settings: M.GBTSettings = M.GBTSettings(),
-                       seed: int = 42, parallelism: int = 5) -> DataFrame:
-    """Stratified k-fold ROC-AUC of the whole calibrated procedure; one summary row."""
+                       seed: int = 42, parallelism: int = 1) -> DataFrame:
+    """Stratified k-fold ROC-AUC of the whole calibrated procedure; one summary row.
+
+    Each outer fold already fits its calibration members concurrently, so
+    outer folds run one after another by default to bound driver memory.
+    """
     spark = train.sparkSession
     base = M.stratified_folds(train, folds, seed + 100).withColumnRenamed(
         "fold", "_outer").persist(StorageLevel.MEMORY_AND_DISK)
