@@ -130,8 +130,18 @@ class Preprocessor:
 
     @staticmethod
     def fit(train: DataFrame) -> "Preprocessor":
-        stats = train.agg(*[F.avg(c).alias(f"m_{c}") for c in NUMERIC_FEATURES],
-                          *[F.stddev_pop(c).alias(f"s_{c}") for c in NUMERIC_FEATURES]).first()
+        # Mean and population deviation from exact integer sums (the features are counts):
+        # the same doubles whatever the order in which rows are summed.
+        wide = "decimal(38,0)"
+        parts = []
+        for c in NUMERIC_FEATURES:
+            x = F.col(c).cast(wide)
+            n = F.count(c).cast(wide)
+            s, ss = F.sum(x), F.sum(x * x)
+            parts.append((s.cast("double") / n.cast("double")).alias(f"m_{c}"))
+            parts.append(F.sqrt((n * ss - s * s).cast("double") / (n * n).cast("double")).alias(
+                f"s_{c}"))
+        stats = train.agg(*parts).first()
         cats = {}
         for col, _ in CATEGORICAL_FEATURES:
             # Category lists are tiny; they are part of the fitted model.
@@ -148,7 +158,7 @@ class Preprocessor:
             if mean is None or sd is None or sd == 0:
                 z = F.when(F.col(c).isNotNull(), F.lit(0.0))
             else:
-                z = (F.col(c) - F.lit(mean)) / F.lit(sd)
+                z = (F.col(c) - F.lit(float(mean))) / F.lit(float(sd))
             cols.append(z.alias(f"z_{c}"))
         return cols
 
