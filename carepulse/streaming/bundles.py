@@ -22,7 +22,8 @@ OUTPUTS = ("status", "quarantine", "patients", "conditions", "observations", "en
 
 def read_stream(spark: SparkSession, source_dir: str, schema, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    # Deliveries land as files or as folders of files; look inside folders too.
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
