@@ -130,16 +130,65 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _by_model(checks):
+    grouped: dict[str, list] = {}
+    for check in checks:
+        grouped.setdefault(check[0], []).append(check)
+    return grouped
+
+
 def not_null_failures(models: Mapping[str, DataFrame]) -> DataFrame:
-    return _union([check_not_null(models[m], m, c) for m, c in NOT_NULL])
+    """The not-NULL checks: one aggregate per checked table counts the NULLs of all its columns."""
+    parts = []
+    for model, checks in _by_model(NOT_NULL).items():
+        counts = models[model].agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}")
+                                     for i, (_, c) in enumerate(checks)])
+        stacked = F.explode(F.array(*[
+            F.struct(F.lit(f"not_null:{model}.{c}").alias("check_id"),
+                     F.col(f"_n{i}").alias("n_rows")) for i, (_, c) in enumerate(checks)]))
+        parts.append(counts.select(stacked.alias("r")).where(F.col("r.n_rows") > 0).select(
+            "r.check_id", F.lit(None).cast("string").alias("failing_value"), "r.n_rows"))
+    return _union(parts)
 
 
 def unique_failures(models: Mapping[str, DataFrame]) -> DataFrame:
     return _union([check_unique(models[m], m, c) for m, c in UNIQUE])
 
 
+def _value_checks(accepted=True, ranges=True) -> list[tuple[str, str, Column, Column]]:
+    checks = []
+    if accepted:
+        checks += [(m, f"accepted_values:{m}.{c}", F.col(c),
+                    F.col(c).isNotNull() & ~F.col(c).isin(*list(v)))
+                   for m, c, v in ACCEPTED_VALUES]
+    if ranges:
+        checks += [(m, f"between:{m}.{c}", F.col(c),
+                    F.col(c).isNotNull() & ~F.col(c).between(lo, hi))
+                   for m, c, lo, hi in RANGES]
+    return checks
+
+
+def _value_failures(models: Mapping[str, DataFrame], checks) -> DataFrame:
+    """Failing values of row-wise checks, in one pass and one aggregate per checked table.
+
+    Each row yields a (check_id, value) pair for every check it fails; the
+    pairs are counted with a combinable aggregate, so only one row per
+    distinct failing value and task is shuffled.
+    """
+    parts = []
+    for model, group in _by_model(checks).items():
+        pairs = F.filter(F.array(*[
+            F.when(fails, F.struct(F.lit(cid).alias("check_id"),
+                                   value.cast("string").alias("failing_value")))
+            for _, cid, value, fails in group]), lambda x: x.isNotNull())
+        parts.append(models[model].select(F.explode(pairs).alias("f"))
+                     .groupBy("f.check_id", "f.failing_value")
+                     .agg(F.count(F.lit(1)).alias("n_rows")))
+    return _union(parts)
+
+
 def accepted_value_failures(models: Mapping[str, DataFrame]) -> DataFrame:
-    return _union([check_accepted_values(models[m], m, c, v) for m, c, v in ACCEPTED_VALUES])
+    return _value_failures(models, _value_checks(ranges=False))
 
 
 def relationship_failures(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -148,7 +197,7 @@ def relationship_failures(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def range_failures(models: Mapping[str, DataFrame]) -> DataFrame:
-    return _union([check_between(models[m], m, c, lo, hi) for m, c, lo, hi in RANGES])
+    return _value_failures(models, _value_checks(accepted=False))
 
 
 def failing_rows(models: Mapping[str, DataFrame], raw_encounters: DataFrame) -> DataFrame:
@@ -156,8 +205,8 @@ def failing_rows(models: Mapping[str, DataFrame], raw_encounters: DataFrame) ->
     dates = check_encounter_dates(raw_encounters)
     date_rows = _rows(dates, ENCOUNTER_DATES_CHECK, F.col("period_start"), F.lit(True))
     return _union([not_null_failures(models), unique_failures(models),
-                   accepted_value_failures(models), relationship_failures(models),
-                   range_failures(models), date_rows])
+                   _value_failures(models, _value_checks()), relationship_failures(models),
+                   date_rows])
 
 
 def summarize_checks(failures: DataFrame) -> DataFrame:

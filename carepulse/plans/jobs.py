@@ -286,7 +286,15 @@ def stale_patients(spark: SparkSession, location: str, params: Params = DEFAULT)
 
 # Data checks --------------------------------------------------------------------------------
 def _checked_models(spark, location, params):
-    m = _models(spark, location, params)
+    """The checked models: staging as views, the marts built once and read back.
+
+    The checks run on the published marts, as they do after a build, so no
+    check evaluates a mart's plan again.
+    """
+    m = _models(spark, location, params, publish=True)
+    for name in ("care_gaps", "utilization", "population_health"):
+        m.__dict__[name] = m.store.publish(name, m.model(name))
+    m.utilization_counts.unpersist()
     names = ("stage_patients", "stage_conditions", "stage_observations", "care_gaps",
              "utilization", "population_health")
     return m, {n: m.model(n) for n in names}
