@@ -134,3 +134,38 @@ def test_scope_by_patient_type_and_date(spark):
                             ("Patient", "Condition", "Observation"),
                             dt.date(2020, 1, 1), dt.date(2020, 12, 31)).collect()
     assert sorted(r.resource_type for r in got) == ["Condition", "Patient"]
+
+
+def test_export_writes_each_resource_once_as_its_json_line(spark, scratch):
+    df = bundles_df(spark, [("b1", "p1", bundle(PATIENT, CONDITION, OBSERVATION, CONDITION)),
+                            ("b2", "p2", bundle(PATIENT2, MEDICATION, OTHER)),
+                            ("b3", "px", "<html>503</html>")])
+    resources = B.explode_bundles(df)
+    counts = {r.resource_type: r.n_written
+              for r in ingest.export_resources_json(resources, f"{scratch}/export").collect()}
+    assert counts == {"Patient": 2, "Condition": 2, "Observation": 1, "MedicationRequest": 1}
+    back = spark.read.text(f"{scratch}/export").select("resource_type", F.col("value"))
+    want = resources.select("resource_type", F.col("resource").alias("value"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.collect()))
+    assert all(json.loads(r.value)["resourceType"] == r.resource_type for r in back.collect())
+
+
+def test_requested_load_equals_scope_then_flatten(spark, scratch):
+    df = bundles_df(spark, [("b1", "p1", bundle(PATIENT, CONDITION, OBSERVATION, ENCOUNTER)),
+                            ("b2", "p2", bundle(PATIENT2, MEDICATION)),
+                            ("b3", "px", "{truncated")])
+    requested = spark.createDataFrame([(" P1",), ("p1",), ("unknown",)], "patient_id string")
+    types = ("Patient", "Condition", "Observation", "MedicationRequest")
+    dry = ingest.ingest_requested_patients(df, requested, RUN_TS, f"{scratch}/dry/raw",
+                                           f"{scratch}/dry/quarantine", types, None, None,
+                                           dry_run=True).collect()
+    loaded = ingest.ingest_requested_patients(df, requested, RUN_TS, f"{scratch}/raw",
+                                              f"{scratch}/quarantine", types, None, None)
+    got = {r.resource_type: (r.n_resources, r.appended) for r in loaded.collect()}
+    assert got == {"Patient": (1, 1), "Condition": (1, 1), "Observation": (1, 1)}
+    assert {r.resource_type: r.appended for r in dry} == {t: 0 for t in got}
+    scoped = B.scope_resources(B.explode_bundles(df), requested, types, None, None)
+    for table, rows in ingest.flatten_all(scoped, RUN_TS, got).items():
+        back = spark.read.parquet(f"{scratch}/raw/{table}")
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+    assert [r.bundle_id for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["b3"]
