@@ -83,6 +83,22 @@ def deduped_conditions(spark: SparkSession, location: str, params: Params = DEFA
     return model_store(spark, location).publish("deduped_conditions", m.deduped_conditions)
 
 
+def medication_class_summary(spark: SparkSession, location: str, params: Params = DEFAULT
+                             ) -> DataFrame:
+    """Active orders per patient by drug class."""
+    from carepulse.operators import medications
+    return medications.medication_class_summary(_models(spark, location, params)
+                                                .stage_medications)
+
+
+def beers_medications_elderly(spark: SparkSession, location: str, params: Params = DEFAULT
+                              ) -> DataFrame:
+    """Patients aged 65 or more with an active potentially inappropriate order."""
+    from carepulse.operators import medications
+    m = _models(spark, location, params)
+    return medications.beers_medications_elderly(m.stage_patients, m.stage_medications)
+
+
 # Summaries and the spine --------------------------------------------------------------------
 def condition_summary(spark: SparkSession, location: str, params: Params = DEFAULT
                       ) -> DataFrame:
