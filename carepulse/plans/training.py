@@ -21,12 +21,17 @@ METRIC_COLUMNS = ("n_train", "n_test", "prevalence", "roc_auc", "average_precisi
 
 
 def cross_validate_auc(train: DataFrame, folds: int = 5, settings: M.GBTSettings = M.GBTSettings(),
-                       seed: int = 42, parallelism: int = 1) -> DataFrame:
+                       seed: int = 42, parallelism: int | None = None) -> DataFrame:
     """Stratified k-fold ROC-AUC of the whole calibrated procedure; one summary row.
 
-    Each outer fold already fits its calibration members concurrently, so
-    outer folds run one after another by default to bound driver memory.
+    The outer folds are independent, so they are submitted concurrently
+    (``parallelism``, default all folds), each fitting its calibration
+    members concurrently in turn. Tree fitting runs many small jobs one
+    after another, so on training sets of modest size the fits would
+    otherwise leave most of the cluster idle. Each fit keeps only its
+    trees on the driver.
     """
+    parallelism = folds if parallelism is None else parallelism
     spark = train.sparkSession
     base = M.stratified_folds(train, folds, seed + 100).withColumnRenamed(
         "fold", "_outer").persist(StorageLevel.MEMORY_AND_DISK)
@@ -74,11 +79,15 @@ def train_gap_model(training: DataFrame, model_path: str, metrics_path: str,
         train = split.where(~F.col("is_test")).drop("is_test")
         test = split.where(F.col("is_test")).drop("is_test")
         n_train = train.count()
-        model = M.fit_calibrated(train, folds, settings, seed)
-        model.save(model_path)
-        scored = model.predict(test).withColumnRenamed(M.LABEL, "label")
-        metrics = evaluate(scored, threshold)
-        cv = cross_validate_auc(train, folds, settings, seed).first()
+        # Cross-validation does not depend on the final model: fit both at once.
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            cv_future = pool.submit(lambda: cross_validate_auc(train, folds, settings,
+                                                               seed).first())
+            model = M.fit_calibrated(train, folds, settings, seed)
+            model.save(model_path)
+            scored = model.predict(test).withColumnRenamed(M.LABEL, "label")
+            metrics = evaluate(scored, threshold)
+            cv = cv_future.result()
     finally:
         split.unpersist()
     metrics.update({
