@@ -118,12 +118,17 @@ def score(model: M.CalibratedModel, rows: DataFrame, run_ts: dt.datetime,
 
 
 def write_predictions(scores: DataFrame, directory: str, run_date: dt.date) -> str:
-    """Write the run's prediction file: CSV with a header, flag as 0/1, highest score first."""
+    """Write the run's prediction file: CSV with a header, flag as 0/1, highest score first.
+
+    The file is a dated folder of CSV parts, each with its header. The sort
+    range-partitions the rows, so the parts in name order hold the rows in
+    score order, and no single task writes the whole run.
+    """
     path = f"{directory}/predictions_{run_date.isoformat()}"
     (scores.select("patient_id", "condition_type", "gap_risk_score",
                    F.col("high_risk_flag").cast("int").alias("high_risk_flag"), "scored_at")
      .orderBy(F.col("gap_risk_score").desc(), "patient_id", "condition_type")
-     .coalesce(1).write.mode("overwrite").option("header", True).csv(path))
+     .write.mode("overwrite").option("header", True).csv(path))
     return path
 
 
