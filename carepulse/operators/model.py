@@ -189,15 +189,18 @@ class Preprocessor:
 ROWS_PER_PARTITION = 200_000
 
 
-def sized(df: DataFrame) -> DataFrame:
-    """Repartition training rows to about 200,000 per partition.
+def sized(df: DataFrame, keys=KEYS) -> DataFrame:
+    """Lay training rows out in about 200,000 rows per partition, by key.
 
     Tree fitting runs several small jobs per tree, so on small inputs the
     task count, not the data, sets the cost; on large inputs this still
-    gives every executor work.
+    gives every executor work. Row subsampling draws per partition in row
+    order, so the rows are hash-partitioned and sorted by key: the same rows
+    give the same fit whatever order the upstream shuffles delivered them in.
     """
     n = df.count()
-    return df.repartition(max(1, -(-n // ROWS_PER_PARTITION)))
+    return df.repartition(max(1, -(-n // ROWS_PER_PARTITION)), *keys).sortWithinPartitions(
+        *keys)
 
 
 def positive_probability(model: GBTClassificationModel, df: DataFrame, out: str) -> DataFrame:
@@ -210,7 +213,7 @@ def positive_probability(model: GBTClassificationModel, df: DataFrame, out: str)
 def fit_gbt(train: DataFrame, settings: GBTSettings = GBTSettings()
             ) -> tuple[Preprocessor, GBTClassificationModel]:
     pre = Preprocessor.fit(train)
-    data = sized(pre.features(train).select("features", LABEL)).persist(
+    data = sized(pre.features(train)).select("features", LABEL).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         model = settings.estimator().fit(data)
@@ -279,8 +282,8 @@ def fit_calibrated(train: DataFrame, folds: int = 5, settings: GBTSettings = GBT
     concurrently and share the cluster.
     """
     pre = Preprocessor.fit(train)
-    base = sized(pre.features(stratified_folds(train, folds, seed)).select(
-        "features", LABEL, "fold")).persist(StorageLevel.MEMORY_AND_DISK)
+    base = sized(pre.features(stratified_folds(train, folds, seed))).select(
+        "features", LABEL, "fold").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
             members = list(pool.map(lambda f: _fit_member(base, f, settings), range(folds)))

@@ -70,3 +70,25 @@ def test_calibrated_model_is_sane_and_survives_save_and_load(spark, scratch):
     for _, iso in model.members:
         b = list(iso.predictions)
         assert b == sorted(b)
+
+
+def test_refit_with_the_same_seed_gives_the_same_probabilities(spark):
+    settings = M.GBTSettings(max_iter=10, min_instances_per_node=5)
+    df = training_rows(spark, 300, seed=3)
+    test = df.limit(50)
+    first = M.fit_gbt(df, settings)
+    second = M.fit_gbt(df.repartition(3), settings)
+    a = M.positive_probability(first[1], first[0].features(test), "p").select("patient_id", "p")
+    b = M.positive_probability(second[1], second[0].features(test), "p").select(
+        "patient_id", "p")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_boosted_model_beats_chance_on_held_out_rows(spark, data_dir):
+    from carepulse.operators.evaluation import roc_auc
+    from carepulse.plans import jobs
+    scored = jobs.fit_gbt(spark, f"{data_dir}/sf0.1")
+    rows = scored.collect()
+    assert rows and all(0.0 <= r.probability <= 1.0 for r in rows)
+    auc = roc_auc(scored.withColumnRenamed("gap_closed_30d", "label"), "probability").first()
+    assert auc.roc_auc > 0.5
