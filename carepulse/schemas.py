@@ -73,6 +73,17 @@ SCORE_BATCHES = T.StructType([
 ])
 
 # A prediction file as written by the scoring job: the flag is 0/1 in the file.
+# A labelled feature table exported for training: the training-set columns.
+TRAINING_FEATURES = T.StructType([
+    T.StructField("patient_id", S), T.StructField("condition_type", S),
+    *[T.StructField(c, T.LongType()) for c in (
+        "age", "n_chronic_conditions", "n_ed_visits_12mo", "n_ip_visits_12mo",
+        "days_since_last_encounter", "days_since_gap_obs", "n_active_medications",
+        "n_unique_providers_12mo")],
+    T.StructField("gender", S), T.StructField("urban_rural_classification", S),
+    T.StructField("gap_closed_30d", T.IntegerType()),
+])
+
 PREDICTIONS_FILE = T.StructType([
     T.StructField("patient_id", S), T.StructField("condition_type", S),
     T.StructField("gap_risk_score", T.DoubleType()),

@@ -39,6 +39,17 @@ def load_code_set(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CHRONIC_CODES).parquet(path)
 
 
+def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A labelled feature table from CSV files with a header, typed by the declared schema.
+
+    The rows are taken as they are: unlike the training set built from the
+    care gaps, no minimum days since the last result is applied. A value
+    that does not fit its type fails the read rather than becoming NULL.
+    """
+    return (spark.read.schema(schemas.TRAINING_FEATURES).option("header", True)
+            .option("mode", "FAILFAST").csv(path))
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for this library's outputs on storage the whole cluster shares.
 

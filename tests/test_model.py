@@ -92,3 +92,15 @@ def test_boosted_model_beats_chance_on_held_out_rows(spark, data_dir):
     assert rows and all(0.0 <= r.probability <= 1.0 for r in rows)
     auc = roc_auc(scored.withColumnRenamed("gap_closed_30d", "label"), "probability").first()
     assert auc.roc_auc > 0.5
+
+
+def test_feature_csv_round_trip_keeps_rows_and_types(spark, scratch):
+    from carepulse import schemas
+    from carepulse.sources.tables import read_features_csv
+    df = spark.createDataFrame(training_rows(spark, 60).collect() + [
+        ("p-odd", "diabetes", None, 0, 0, 0, 0, 5, 0, 0, None, None, 1)],
+        schemas.TRAINING_FEATURES)
+    df.write.option("header", True).csv(f"{scratch}/features")
+    back = read_features_csv(spark, f"{scratch}/features")
+    assert back.schema == schemas.TRAINING_FEATURES
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
