@@ -20,9 +20,12 @@ def inpatient_readmissions(encounters: DataFrame, days: int = 30) -> DataFrame:
 
     The previous stay is found without a window over the whole patient: the
     stays are split by patient and start day, the previous stay is looked up
-    inside the day, and the first stay of a day takes the last stay of the
-    patient's previous day with stays. So the largest sort is one patient's
-    single day, never all of one patient's history.
+    inside the day, and each day is reduced to its stay count, its in-day
+    readmissions, its first start and its last end. A window over a patient's
+    days (one row per day) then gives the first stay of a day the last end
+    of the patient's previous day with stays. The largest sort is one
+    patient's single day, and the plan shuffles twice: by (patient, day) and
+    by patient.
     """
     stays = encounters.where(F.col("class_code") == rules.CLASS_INPATIENT).select(
         "patient_id", "encounter_id", "period_start", "period_end", "_ingested_at",
@@ -31,29 +34,29 @@ def inpatient_readmissions(encounters: DataFrame, days: int = 30) -> DataFrame:
     in_day = Window.partitionBy("patient_id", "day").orderBy(
         "period_start", "encounter_id", F.col("period_end").asc_nulls_last(),
         F.col("_ingested_at").asc_nulls_last())
-    ranked = stays.select("*", F.lag("period_end").over(in_day).alias("prev_end_in_day"),
+    ranked = stays.select("patient_id", "day", "period_start", "period_end",
+                          F.lag("period_end").over(in_day).alias("prev_end_in_day"),
                           F.row_number().over(in_day).alias("pos"))
-    # Last stay of each (patient, day): a combinable aggregate, then a window over days,
-    # which holds one row per patient and day.
-    day_last = stays.groupBy("patient_id", "day").agg(
-        F.max(F.struct("period_start", "encounter_id",
-                       F.col("period_end").isNull().alias("end_null"), "period_end",
-                       F.col("_ingested_at").isNull().alias("ing_null"), "_ingested_at")
-              ).alias("last"))
+    lookback = F.expr(f"INTERVAL {int(days)} DAYS")
+
+    def follows(prev_end, start):
+        return prev_end.isNotNull() & (prev_end >= start - lookback)
+
+    # Reduced on the (patient, day) partitioning the window already has: no shuffle.
+    per_day = ranked.groupBy("patient_id", "day").agg(
+        F.count(F.lit(1)).alias("n_stays"),
+        F.count_if((F.col("pos") > 1) & follows(F.col("prev_end_in_day"), F.col("period_start"))
+                   ).alias("n_in_day"),
+        F.min("period_start").alias("first_start"),
+        F.max_by("period_end", "pos").alias("last_end"))
     by_day = Window.partitionBy("patient_id").orderBy("day")
-    prev_day = day_last.select(
-        "patient_id", "day",
-        F.lag(F.col("last.period_end")).over(by_day).alias("prev_day_end"),
-        F.lag(F.lit(1)).over(by_day).isNotNull().alias("has_prev_day"))
-    joined = ranked.join(prev_day, ["patient_id", "day"])
-    prev_end = F.when(F.col("pos") == 1, F.col("prev_day_end")).otherwise(
-        F.col("prev_end_in_day"))
-    has_prev = (F.col("pos") > 1) | F.col("has_prev_day")
-    readmit = (has_prev & prev_end.isNotNull()
-               & (prev_end >= F.col("period_start") - F.expr(f"INTERVAL {int(days)} DAYS")))
-    return joined.groupBy("patient_id").agg(
-        F.count(F.lit(1)).alias("n_ip_stays"),
-        F.count_if(F.coalesce(readmit, F.lit(False))).alias("ip_30d_readmissions"))
+    first_follows = follows(F.lag("last_end").over(by_day), F.col("first_start"))
+    days_with_first = per_day.select(
+        "patient_id", "n_stays", "n_in_day",
+        F.coalesce(first_follows, F.lit(False)).cast("bigint").alias("n_first"))
+    return days_with_first.groupBy("patient_id").agg(
+        F.sum("n_stays").cast("bigint").alias("n_ip_stays"),
+        F.sum(F.col("n_in_day") + F.col("n_first")).cast("bigint").alias("ip_30d_readmissions"))
 
 
 UTILIZATION_COUNT_COLUMNS = (

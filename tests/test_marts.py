@@ -173,3 +173,36 @@ def test_spine_has_one_row_per_patient(spark):
     assert sorted(ids) == ["a", "b"]
     spine_a = [r for r in m.patient_spine.collect() if r.patient_id == "a"][0]
     assert spine_a.n_conditions_total == 1
+
+
+def test_readmissions_match_brute_force_on_random_stays(spark):
+    import random
+    rng = random.Random(7)
+    base = dt.datetime(2025, 1, 1)
+    rows = []
+    for p in range(6):
+        for i in range(rng.randint(0, 25)):
+            # Made-up stays: several on one day, overlaps, missing ends and exact copies.
+            start = base + dt.timedelta(days=rng.randint(0, 60), hours=rng.choice([0, 0, 5, 13]))
+            end = None if rng.random() < 0.2 else start + dt.timedelta(hours=rng.randint(-3, 900))
+            row = (f"e{p}-{i}", f"p{p}", "IMP", start, end, dt.datetime(2026, 1, 1))
+            rows.append(row)
+            if rng.random() < 0.15:
+                rows.append(row)
+    rows.append(("x", "p0", "EMER", base, base, dt.datetime(2026, 1, 1)))
+    df = spark.createDataFrame(rows, "encounter_id string, patient_id string, class_code string, "
+                                     "period_start timestamp_ntz, period_end timestamp_ntz, "
+                                     "_ingested_at timestamp_ntz")
+    got = {r.patient_id: (r.n_ip_stays, r.ip_30d_readmissions)
+           for r in util.inpatient_readmissions(df, 30).collect()}
+
+    want = {}
+    for p in {r[1] for r in rows}:
+        stays = sorted((r for r in rows if r[1] == p and r[2] == "IMP"),
+                       key=lambda r: (r[3], r[0], r[4] is None, r[4] or base, r[5]))
+        if not stays:
+            continue
+        n = sum(1 for k in range(1, len(stays)) if stays[k - 1][4] is not None
+                and stays[k - 1][4] >= stays[k][3] - dt.timedelta(days=30))
+        want[p] = (len(stays), n)
+    assert got == want

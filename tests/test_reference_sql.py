@@ -17,12 +17,12 @@ def test_job_matches_reference_sql(spark, data_dir, name, size):
     assert not problems, problems
 
 
-@pytest.mark.parametrize("name", ["stage_patients", "deduped_conditions", "care_gaps",
-                                  "utilization", "population_health", "ingest_bundles",
-                                  "run_data_tests", "upsert_scores", "roc_auc"])
+@pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+    # The small tables with NULLs, repeated rows and repeated keys, beside the sized folders.
     import os
-    folder = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") \
-        if not os.path.isdir(f"{data_dir}/odd") else f"{data_dir}/odd"
+    folder = f"{data_dir}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows tables beside the sized folders")
     problems = compare(getattr(jobs, name)(spark, folder), folder, oracle_queries()[name])
     assert not problems, problems
