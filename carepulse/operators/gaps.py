@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse import rules
@@ -41,6 +41,49 @@ def observation_recency(observations: DataFrame, as_of: dt.date,
                         "days_since_gap_obs")))
 
 
+def observation_value_trend(observations: DataFrame, measures=rules.MEASURES) -> DataFrame:
+    """Latest two final numeric results per patient and measure code, and their change.
+
+    A reading is a distinct (observation id, time, value) of a final staged
+    observation with a numeric value, so an exact re-ingested copy is not a
+    second reading. Readings are ordered by time, then observation id, then
+    value, latest first. Systolic and diastolic pressure have their own
+    codes, so each code is followed on its own. ``previous_*`` and
+    ``value_change`` are NULL when there is one reading.
+
+    The ``rank <= 2`` filter over ``row_number`` lets Spark keep two rows
+    per key in each task before the shuffle, so a patient with a large share
+    of all results ships at most two rows per task.
+    """
+    spark = observations.sparkSession
+    codes = F.broadcast(measure_codes(spark, measures))
+    # The broadcast join to the measure codes comes first, so only measure results are
+    # shuffled to drop the copies.
+    readings = (observations.where((F.col("status") == "final")
+                                   & F.col("value_quantity").isNotNull())
+                .join(codes, "loinc_code")
+                .select("patient_id", "condition_type", "loinc_code", "observation_id",
+                        "effective_datetime", "value_quantity")
+                .distinct())
+    latest_first = Window.partitionBy("patient_id", "loinc_code").orderBy(
+        F.col("effective_datetime").desc(), F.col("observation_id").desc(),
+        F.col("value_quantity").desc())
+    top = readings.select("*", F.row_number().over(latest_first).alias("rank")).where(
+        F.col("rank") <= 2)
+
+    def nth(column: str, n: int) -> Column:
+        return F.max(F.when(F.col("rank") == n, F.col(column)))
+
+    out = top.groupBy("patient_id", "condition_type", "loinc_code").agg(
+        nth("value_quantity", 1).alias("last_value"),
+        nth("effective_datetime", 1).alias("last_at"),
+        nth("value_quantity", 2).alias("previous_value"),
+        nth("effective_datetime", 2).alias("previous_at"))
+    return out.select("patient_id", "condition_type", "loinc_code", "last_value", "last_at",
+                      "previous_value", "previous_at",
+                      (F.col("last_value") - F.col("previous_value")).alias("value_change"))
+
+
 def risk_tier(days: Column) -> Column:
     """critical from 730 days, high from 365, medium from 180, else low."""
     expr = None

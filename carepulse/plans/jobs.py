@@ -138,6 +138,12 @@ def care_gaps(spark: SparkSession, location: str, params: Params = DEFAULT) -> D
     return m.store.publish("care_gaps", m.care_gaps)
 
 
+def observation_value_trend(spark: SparkSession, location: str, params: Params = DEFAULT
+                            ) -> DataFrame:
+    """Latest two final results per patient and care-gap measure code, and their change."""
+    return gaps.observation_value_trend(_models(spark, location, params).stage_observations)
+
+
 def hba1c_gaps(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
     m = _models(spark, location, params)
     return gaps.hba1c_gaps(m.stage_patients, m.stage_conditions, m.stage_observations,

@@ -206,3 +206,31 @@ def test_readmissions_match_brute_force_on_random_stays(spark):
                 and stays[k - 1][4] >= stays[k][3] - dt.timedelta(days=30))
         want[p] = (len(stays), n)
     assert got == want
+
+
+def test_value_trend_takes_the_two_latest_distinct_final_readings(spark):
+    made_up = [
+        obs("o1", "p1", "4548-4", "2024-01-15") | {"value_quantity": "7.2"},
+        obs("o1", "p1", "4548-4", "2024-01-15") | {"value_quantity": "7.2",
+                                                   "_ingested_at": "2026-02-01T00:00:00"},
+        obs("o2", "p1", "4548-4", "2024-06-01") | {"value_quantity": "6.5"},
+        obs("o3", "p1", "4548-4", "2024-09-01", status="amended") | {"value_quantity": "9.9"},
+        obs("o4", "p1", "4548-4", "2023-01-01") | {"value_quantity": "8.0"},
+        obs("o5", "p1", "8480-6", "2024-02-01") | {"value_quantity": "<5.0"},
+        obs("o6", "p1", "8480-6", "2024-03-01") | {"value_quantity": " 141 "},
+        obs("o7", "p2", "4548-4", "2024-06-01") | {"value_quantity": "5.0"},
+        obs("o8", "p2", "4548-4", "2024-06-01") | {"value_quantity": "6.0"},
+        obs("o9", "p2", "1234-5", "2024-07-01") | {"value_quantity": "1.0"},
+    ]
+    m = models(spark, [patient("p1"), patient("p2")], observations=made_up)
+    rows = {(r.patient_id, r.loinc_code): r
+            for r in gaps.observation_value_trend(m.stage_observations).collect()}
+    assert set(rows) == {("p1", "4548-4"), ("p1", "8480-6"), ("p2", "4548-4")}
+    a1c = rows[("p1", "4548-4")]
+    assert (a1c.condition_type, a1c.last_value, a1c.previous_value) == ("diabetes", 6.5, 7.2)
+    assert a1c.last_at == dt.datetime(2024, 6, 1) and abs(a1c.value_change - (-0.7)) < 1e-9
+    bp = rows[("p1", "8480-6")]
+    assert bp.last_value == 141.0 and bp.previous_value is None and bp.value_change is None
+    # Same time: the larger observation id is the later reading.
+    tie = rows[("p2", "4548-4")]
+    assert (tie.last_value, tie.previous_value) == (6.0, 5.0)

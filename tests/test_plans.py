@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 from carepulse.config import Params
 from carepulse.plans.models import ClinicalModels
@@ -30,3 +31,17 @@ def test_outreach_limits_rows_before_the_shuffle(spark, data_dir):
     df = rank_outreach(read_table(spark, f"{data_dir}/sf0.001", "gap_scores"), 10)
     assert "WindowGroupLimit" in plan_text(df) or "WindowGroupLimit" in \
         df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_value_trend_limits_rows_before_the_shuffle(spark, data_dir):
+    from carepulse.operators.gaps import observation_value_trend
+    m = ClinicalModels(spark, f"{data_dir}/sf0.001")
+    text = plan_text(observation_value_trend(m.stage_observations))
+    # A partial group limit sits right below the exchange on the window's keys, and the
+    # measure codes are joined before the copies are dropped.
+    lines = [line.strip(" :+-") for line in text.splitlines()]
+    at = next(i for i, line in enumerate(lines)
+              if re.match(r"Exchange hashpartitioning\(patient_id#\d+, loinc_code#\d+,", line))
+    assert lines[at + 1].startswith("WindowGroupLimit")
+    below = "\n".join(lines[at + 1:])
+    assert below.index("HashAggregate") < below.index("BroadcastHashJoin")
