@@ -24,14 +24,18 @@ def ingest_order(ingested_at: Column) -> list[Column]:
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                   count_as: str | None = None) -> DataFrame:
+                   count_as: str | None = None, columns: Sequence[str] | None = None
+                   ) -> DataFrame:
     """One row per key: the row that is greatest by ``order`` and then by all columns.
 
     The final tie-break on every column makes the choice deterministic; rows
     equal in every column are copies, so any of them is the same row.
     ``count_as`` adds the number of rows of the key, copies included.
+    ``columns`` (default all) are the columns returned; a wide column that
+    only orders the rows, such as a raw JSON copy, is then carried once, in
+    the order, instead of twice.
     """
-    data_cols = df.columns
+    data_cols = list(columns) if columns is not None else df.columns
     candidate = F.struct(
         *[o.alias(f"_o{i}") for i, o in enumerate(order)],
         F.struct(*[F.col(c) for c in data_cols]).alias("_row"),

@@ -35,7 +35,8 @@ def urban_rural(postal_code: Column) -> Column:
 def stage_patients(raw: DataFrame, as_of: dt.date) -> DataFrame:
     """One typed row per patient: the latest ingested version wins (ties: greatest _raw)."""
     latest = latest_per_key(raw, ["patient_id"],
-                            ingest_order(F.col("_ingested_at")) + [F.col("_raw")])
+                            ingest_order(F.col("_ingested_at")) + [F.col("_raw")],
+                            columns=[c for c in raw.columns if c != "_raw"])
     postal = clean(F.col("postal_code"))
     birth = parse_date(F.col("birth_date"))
     return latest.select(
