@@ -104,3 +104,32 @@ def test_feature_csv_round_trip_keeps_rows_and_types(spark, scratch):
     back = read_features_csv(spark, f"{scratch}/features")
     assert back.schema == schemas.TRAINING_FEATURES
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_cross_validation_summary_is_consistent(spark):
+    from carepulse.plans import training
+    settings = M.GBTSettings(max_iter=8, min_instances_per_node=5)
+    row = training.cross_validate_auc(training_rows(spark, 400, seed=5), 5, settings, 42).first()
+    assert row.n_folds == 5
+    assert 0.0 <= row.auc_min <= row.auc_mean <= row.auc_max <= 1.0
+    assert 0.0 <= row.auc_std <= row.auc_max - row.auc_min
+    assert row.auc_mean > 0.6
+
+
+def test_training_job_saves_a_model_that_scores_the_same_after_loading(spark, scratch):
+    from carepulse.plans import training
+    settings = M.GBTSettings(max_iter=8, min_instances_per_node=5)
+    rows = training_rows(spark, 400, seed=9)
+    metrics = training.train_gap_model(rows, f"{scratch}/model", f"{scratch}/metrics", 0.65, 42,
+                                       settings, folds=3).first()
+    assert metrics.n_train + metrics.n_test == 400
+    assert metrics.threshold == 0.65 and 0.0 <= metrics.prevalence <= 1.0
+    assert metrics.roc_auc > 0.6 and metrics.cv_auc_mean > 0.6
+    saved = spark.read.json(f"{scratch}/metrics").first()
+    assert saved.n_train == metrics.n_train and saved.roc_auc == metrics.roc_auc
+    model = M.CalibratedModel.load(spark, f"{scratch}/model")
+    test = M.stratified_split(rows, 0.2, 42).where("is_test").drop("is_test")
+    first = model.predict(test).select("patient_id", "probability").collect()
+    again = M.CalibratedModel.load(spark, f"{scratch}/model").predict(test).select(
+        "patient_id", "probability").collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
