@@ -91,3 +91,26 @@ def test_upsert_applies_runs_in_order_and_is_idempotent(spark):
     assert [r.patient_id for r in scores.rejected_updates(batches).collect()] == ["b"]
     twice = scores.upsert_scores(once, batches)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_scores_round_half_even_and_flag_from_the_unrounded_probability(spark):
+    import datetime as dt
+    from carepulse.plans import training
+
+    class FixedModel:
+        """Stands in for a fitted model: the probability is already a column."""
+
+        def predict(self, df, out="probability"):
+            return df.withColumnRenamed("given_p", out)
+
+    rows = spark.createDataFrame(
+        [("a", "diabetes", 0.03125), ("b", "diabetes", 0.09375), ("c", "hypertension", 0.64996),
+         ("d", "hypertension", 0.65), ("e", "diabetes", 1.0)],
+        "patient_id string, condition_type string, given_p double")
+    run_ts = dt.datetime(2026, 7, 1, 6, 0)
+    got = {r.patient_id: (r.gap_risk_score, r.high_risk_flag, r.scored_at)
+           for r in training.score(FixedModel(), rows, run_ts, 0.65).collect()}
+    assert got["a"][:2] == (0.0312, False) and got["b"][:2] == (0.0938, False)
+    # 0.64996 publishes as 0.65 but is not flagged; the flag reads the unrounded value.
+    assert got["c"][:2] == (0.65, False) and got["d"][:2] == (0.65, True)
+    assert got["e"][:2] == (1.0, True) and {v[2] for v in got.values()} == {run_ts}
