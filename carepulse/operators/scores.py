@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepulse.functions import round_ratio
+
 KEYS = ("patient_id", "condition_type")
 SCORE_COLUMNS = ("patient_id", "condition_type", "gap_risk_score", "high_risk_flag", "scored_at")
 
@@ -58,3 +60,53 @@ def upsert_scores(target: DataFrame, batches: DataFrame) -> DataFrame:
         F.col("u.v.scored_at").alias("scored_at"))
     kept = target.select(*SCORE_COLUMNS).join(latest.select(*KEYS), list(KEYS), "left_anti")
     return kept.unionByName(latest.select(*SCORE_COLUMNS))
+
+
+def score_run_changes(batches: DataFrame, places: int = 4) -> DataFrame:
+    """Per scoring run and care-gap type: keys scored, new and dropped since the previous run.
+
+    The previous run is the latest earlier ``run_date`` of any type. A key
+    is new when the previous run did not score it for that type, and
+    dropped when the previous run scored it and this one does not; both are
+    NULL for the first run. ``n_conflicting`` counts keys the run holds
+    with different values, ``n_flagged`` keys with a flagged row, and
+    ``mean_score`` is the exact mean of the distinct (key, score) pairs,
+    rounded half away from zero.
+
+    Every step is keyed by run and key, so the work is spread like the
+    score rows; only the list of run dates, one row per run, is ordered as
+    a whole.
+    """
+    scale = 10 ** places
+    rows = batches.select(
+        "run_date", *KEYS, "gap_risk_score",
+        (F.col("high_risk_flag").cast("int") == 1).alias("flagged"), "scored_at").distinct()
+    score_units = F.round(F.col("gap_risk_score") * F.lit(float(scale))).cast("bigint")
+    per_key = rows.groupBy("run_date", *KEYS).agg(
+        F.count(F.lit(1)).alias("n_values"),
+        F.bool_or("flagged").alias("flagged"),
+        F.sum_distinct(score_units).alias("score_units"),
+        F.count_distinct(score_units).alias("n_scores"))
+    # One row per run: a bounded table, so an ordered window over it is cheap.
+    runs = batches.select("run_date").distinct().select(
+        "run_date", F.lag("run_date").over(Window.orderBy("run_date")).alias("previous_run"))
+    current = per_key.join(runs, "run_date").withColumn("in_current", F.lit(True))
+    previous = (per_key.select(F.col("run_date").alias("previous_run"), *KEYS)
+                .join(runs, "previous_run").withColumn("in_previous", F.lit(True)))
+    both = current.join(previous, ["run_date", "previous_run", *KEYS], "full")
+    has_previous = F.col("previous_run").isNotNull()
+    in_current = F.coalesce("in_current", F.lit(False))
+    in_previous = F.coalesce("in_previous", F.lit(False))
+    agg = both.groupBy("run_date", "condition_type", "previous_run").agg(
+        F.count_if(in_current).alias("n_keys"),
+        F.count_if(in_current & ~in_previous).alias("_new"),
+        F.count_if(in_previous & ~in_current).alias("_dropped"),
+        F.count_if(F.coalesce(F.col("n_values") > 1, F.lit(False))).alias("n_conflicting"),
+        F.count_if(F.coalesce("flagged", F.lit(False))).alias("n_flagged"),
+        F.sum("score_units").alias("_units"), F.sum("n_scores").alias("_pairs"))
+    return agg.select(
+        "run_date", "condition_type", "previous_run", "n_keys",
+        F.when(has_previous, F.col("_new")).alias("n_new"),
+        F.when(has_previous, F.col("_dropped")).alias("n_dropped"),
+        "n_conflicting", "n_flagged",
+        round_ratio(F.col("_units"), F.col("_pairs") * F.lit(scale), places).alias("mean_score"))

@@ -417,6 +417,11 @@ def rank_outreach(spark: SparkSession, location: str, params: Params = DEFAULT)
     return score_ops.rank_outreach(read_table(spark, location, "gap_scores"), params.outreach_k)
 
 
+def score_run_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Run-over-run changes of the prediction files per care-gap type."""
+    return score_ops.score_run_changes(read_table(spark, location, "score_batches"))
+
+
 def upsert_scores(spark: SparkSession, location: str) -> DataFrame:
     store = TableStore(spark, run_dir(spark, "scores"))
     store.write("gap_scores", read_table(spark, location, "gap_scores"))

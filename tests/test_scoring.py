@@ -114,3 +114,33 @@ def test_scores_round_half_even_and_flag_from_the_unrounded_probability(spark):
     # 0.64996 publishes as 0.65 but is not flagged; the flag reads the unrounded value.
     assert got["c"][:2] == (0.65, False) and got["d"][:2] == (0.65, True)
     assert got["e"][:2] == (1.0, True) and {v[2] for v in got.values()} == {run_ts}
+
+
+def test_run_changes_count_new_dropped_and_conflicting_keys(spark):
+    import datetime as dt
+    from carepulse import schemas
+    from carepulse.operators.scores import score_run_changes
+    at = dt.datetime(2026, 6, 1)
+    d1, d2, d3 = dt.date(2026, 6, 1), dt.date(2026, 6, 2), dt.date(2026, 6, 3)
+    rows = [
+        ("a", "diabetes", 0.1234, 0, at, d1), ("a", "diabetes", 0.1234, 0, at, d1),  # loaded twice
+        ("b", "diabetes", 0.7, 1, at, d1),
+        ("a", "diabetes", 0.2, 0, at, d2), ("a", "diabetes", 0.3, 1, at, d2),  # conflicting
+        ("c", "diabetes", 0.5, 0, at, d2), ("c", "hypertension", 0.9, 1, at, d2),
+        ("c", "hypertension", 0.9, 1, at, d3),
+    ]
+    batches = spark.createDataFrame(rows, schemas.SCORE_BATCHES)
+    got = {(r.run_date, r.condition_type): r for r in score_run_changes(batches).collect()}
+    assert set(got) == {(d1, "diabetes"), (d2, "diabetes"), (d2, "hypertension"),
+                        (d3, "diabetes"), (d3, "hypertension")}
+    first = got[(d1, "diabetes")]
+    assert (first.previous_run, first.n_keys, first.n_new, first.n_dropped) == (None, 2, None, None)
+    assert (first.n_flagged, first.mean_score) == (1, 0.4117)
+    second = got[(d2, "diabetes")]
+    assert (second.n_keys, second.n_new, second.n_dropped, second.n_conflicting) == (2, 1, 1, 1)
+    # Distinct (key, score) pairs: a 0.2, a 0.3 and c 0.5.
+    assert second.n_flagged == 1 and second.mean_score == 0.3333
+    gone = got[(d3, "diabetes")]
+    assert (gone.n_keys, gone.n_new, gone.n_dropped, gone.mean_score) == (0, 0, 2, None)
+    kept = got[(d3, "hypertension")]
+    assert (kept.previous_run, kept.n_keys, kept.n_new, kept.n_dropped) == (d2, 1, 0, 0)
