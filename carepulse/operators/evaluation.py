@@ -74,10 +74,10 @@ def roc_auc(scored: DataFrame, score: str = "gap_risk_score", label: str = "labe
     """
     counts = score_counts(scored, score, label)
     cum = running_totals(counts, F.col("score"), ["neg"])
-    total = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    area = cum.agg(F.sum(F.col("pos") * (2 * (F.col("cum_neg") - F.col("neg")) + F.col("neg")))
-                   .alias("twice_area"))
-    out = total.crossJoin(area)
+    # The totals and the area in one aggregate over the running totals.
+    out = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+                  F.sum(F.col("pos") * (2 * (F.col("cum_neg") - F.col("neg")) + F.col("neg")))
+                  .alias("twice_area"))
     p, n = F.coalesce(F.col("P"), F.lit(0)), F.coalesce(F.col("N"), F.lit(0))
     return out.select(
         (p + n).cast("bigint").alias("n_rows"), p.cast("bigint").alias("n_positive"),
@@ -93,9 +93,8 @@ def average_precision(scored: DataFrame, score: str = "gap_risk_score", label: s
     """
     counts = score_counts(scored, score, label).withColumn("n", F.col("pos") + F.col("neg"))
     cum = running_totals(counts, -F.col("score"), ["pos", "n"])
-    total = counts.agg(F.sum("pos").alias("P"), F.sum("n").alias("N"))
-    terms = cum.agg(F.sum(F.col("pos") * F.col("cum_pos") / F.col("cum_n")).alias("s"))
-    out = total.crossJoin(terms)
+    out = cum.agg(F.sum("pos").alias("P"), F.sum("n").alias("N"),
+                  F.sum(F.col("pos") * F.col("cum_pos") / F.col("cum_n")).alias("s"))
     p = F.coalesce(F.col("P"), F.lit(0))
     return out.select(
         F.coalesce(F.col("N"), F.lit(0)).cast("bigint").alias("n_rows"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse import rules
@@ -175,19 +175,29 @@ def utilization(spine: DataFrame, counts: DataFrame, stats: DataFrame, run_ts: d
 
     Flags and tiers use the counts without defaults, so a patient with no
     encounter in the window has NULL flags and the ``no_ed_visits`` tier.
-    The statistics are a single row, joined by broadcast.
+    The statistics are a single aggregated row: it is read once on the
+    driver and its values enter the plan as literals, so the mart is one
+    left join of the spine with the counts and every row is compared with
+    constants.
     """
+    rows = stats.take(2)
+    if len(rows) != 1:
+        raise ValueError(f"population statistics must be one row, got {len(rows)}")
+    row = rows[0].asDict()
+
+    def stat(name: str) -> Column:
+        return F.lit(row[name]).cast("double")
+
     u = counts.select(*[F.col(c).alias(c if c == "patient_id" else f"u_{c}")
                         for c in counts.columns])
-    joined = (spine.join(u, "patient_id", "left")
-              .crossJoin(F.broadcast(stats)))
+    joined = spine.join(u, "patient_id", "left")
     ed, ip = F.col("u_ed_visits_12mo"), F.col("u_ip_admissions_12mo")
-    zscore = (F.when(F.col("stddev_ed") > 0,
-                     F.round((ed - F.col("avg_ed")) / F.col("stddev_ed"), 3))
+    zscore = (F.when(stat("stddev_ed") > 0,
+                     F.round((ed - stat("avg_ed")) / stat("stddev_ed"), 3))
               .otherwise(F.lit(0.0)))
-    tier = (F.when(ed >= F.col("p95_ed"), "super_utilizer")
-            .when(ed >= F.col("p90_ed"), "high_utilizer")
-            .when(ed >= F.col("p75_ed"), "moderate_utilizer")
+    tier = (F.when(ed >= stat("p95_ed"), "super_utilizer")
+            .when(ed >= stat("p90_ed"), "high_utilizer")
+            .when(ed >= stat("p75_ed"), "moderate_utilizer")
             .when(ed > 0, "low_utilizer")
             .otherwise("no_ed_visits"))
     out = []
@@ -197,11 +207,11 @@ def utilization(spine: DataFrame, counts: DataFrame, stats: DataFrame, run_ts: d
         elif c in ("avg_ip_los_hours", "last_ed_date", "last_ip_date"):
             out.append(F.col(f"u_{c}").alias(c))
         elif c == "is_ed_high_utilizer":
-            out.append((ed >= F.col("p90_ed")).alias(c))
+            out.append((ed >= stat("p90_ed")).alias(c))
         elif c == "is_ed_super_utilizer":
-            out.append((ed >= F.col("p95_ed")).alias(c))
+            out.append((ed >= stat("p95_ed")).alias(c))
         elif c == "is_ip_high_utilizer":
-            out.append((ip >= F.col("p90_ip")).alias(c))
+            out.append((ip >= stat("p90_ip")).alias(c))
         elif c == "ed_visits_zscore":
             out.append(zscore.alias(c))
         elif c == "utilization_tier":
