@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carepulse import rules
@@ -48,13 +48,21 @@ def raw_table_path(raw_root: str, table: str, batch: str | None = None) -> str:
 
 def append_raw(rows: dict[str, DataFrame], raw_root: str, mode: str = "append",
                batch: str | None = None) -> dict[str, int]:
-    """Append each non-empty table's rows to its raw table; returns rows written."""
+    """Append each non-empty table's rows to its raw table; returns rows written.
+
+    An empty table is skipped after a first-row probe. The rows of the
+    others are counted by an observation on the write itself, so each
+    resource is flattened once rather than once to count and once to write.
+    """
     written = {}
     for table, df in rows.items():
-        n = df.count()
-        if n:
-            df.write.mode(mode).parquet(raw_table_path(raw_root, table, batch))
-        written[table] = n
+        if df.isEmpty():
+            written[table] = 0
+            continue
+        seen = Observation(f"appended_{table}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(
+            raw_table_path(raw_root, table, batch))
+        written[table] = int(seen.get["rows"])
     return written
 
 
