@@ -45,8 +45,9 @@ def explode_bundles(bundles: DataFrame, types: Iterable[str] = rules.RESOURCE_TY
     resource repeated in ``entry`` gives two rows. Unreadable bundles,
     bundles without ``entry`` and entries without a resource give no rows.
     """
-    readable, _ = split_bad_bundles(bundles)
-    entries = readable.select(
+    # One parse per bundle: text that is not a JSON object (HTML, an array, truncated JSON)
+    # parses to a NULL entry list, so it gives no rows without a separate readability test.
+    entries = bundles.select(
         "bundle_id", "received_at",
         F.posexplode(F.from_json("bundle", ENTRY_SCHEMA).getField("entry")).alias(
             "position", "e"))

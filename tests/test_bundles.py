@@ -169,3 +169,13 @@ def test_requested_load_equals_scope_then_flatten(spark, scratch):
         back = spark.read.parquet(f"{scratch}/raw/{table}")
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
     assert [r.bundle_id for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["b3"]
+
+
+def test_unreadable_text_gives_no_resources(spark):
+    # Made-up damaged deliveries: an array, HTML, truncated JSON, a bare string, no entry.
+    texts = ['[' + bundle(PATIENT) + ']', "<html>503</html>", bundle(PATIENT, CONDITION)[:-9],
+             '"text"', "{}", '{"entry": {"resource": {"resourceType": "Patient"}}}', "",
+             bundle(PATIENT) + " trailing"]
+    df = bundles_df(spark, [(f"b{i}", "p1", t) for i, t in enumerate(texts)])
+    got = [(r.bundle_id, r.resource_type) for r in B.explode_bundles(df).collect()]
+    assert got == [(f"b{len(texts) - 1}", "Patient")]
