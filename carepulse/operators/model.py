@@ -141,13 +141,22 @@ class Preprocessor:
             parts.append((s.cast("double") / n.cast("double")).alias(f"m_{c}"))
             parts.append(F.sqrt((n * ss - s * s).cast("double") / (n * n).cast("double")).alias(
                 f"s_{c}"))
-        stats = train.agg(*parts).first()
-        cats = {}
-        for col, _ in CATEGORICAL_FEATURES:
-            # Category lists are tiny; they are part of the fitted model.
-            values = (train.where(F.col(col).isNotNull()).select(col).distinct()
-                      .orderBy(col).collect())
-            cats[col] = [r[0] for r in values]
+        # The statistics and the category lists are four actions over the same rows: keep
+        # the rows for the length of the fit rather than rebuild them from the raw tables.
+        persist_here = not train.storageLevel.useMemory and not train.storageLevel.useDisk
+        if persist_here:
+            train = train.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            stats = train.agg(*parts).first()
+            cats = {}
+            for col, _ in CATEGORICAL_FEATURES:
+                # Category lists are tiny; they are part of the fitted model.
+                values = (train.where(F.col(col).isNotNull()).select(col).distinct()
+                          .orderBy(col).collect())
+                cats[col] = [r[0] for r in values]
+        finally:
+            if persist_here:
+                train.unpersist()
         return Preprocessor({c: stats[f"m_{c}"] for c in NUMERIC_FEATURES},
                             {c: stats[f"s_{c}"] for c in NUMERIC_FEATURES}, cats)
 
