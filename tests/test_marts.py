@@ -209,6 +209,7 @@ def test_readmissions_match_brute_force_on_random_stays(spark):
 
 
 def test_value_trend_takes_the_two_latest_distinct_final_readings(spark):
+    # Made-up results: a re-ingested copy, a non-final row, a non-numeric value, a tie.
     made_up = [
         obs("o1", "p1", "4548-4", "2024-01-15") | {"value_quantity": "7.2"},
         obs("o1", "p1", "4548-4", "2024-01-15") | {"value_quantity": "7.2",

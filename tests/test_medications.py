@@ -9,6 +9,7 @@ PARAMS = Params(as_of=dt.date(2025, 4, 6), run_ts=dt.datetime(2025, 4, 6, 6, 0))
 
 
 def order(mid, pid, display, status="active", authored="2025-01-01", **kw):
+    """A made-up medication order row for the tests."""
     row = {"medication_request_id": mid, "patient_id": pid, "status": status, "intent": "order",
            "medication_display": display, "authored_on": authored}
     row.update(kw)
