@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.config import DEFAULT, Params
-from carepulse.operators import conditions, gaps, latest, summaries, utilization as util
+from carepulse.operators import conditions, gaps, latest, utilization as util
 from carepulse.plans import build
 from carepulse.plans.models import ClinicalModels
 from carepulse import rules

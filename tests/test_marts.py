@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from carepulse.config import Params
-from carepulse.operators import cohorts, conditions, gaps, spine, summaries, utilization as util
+from carepulse.operators import gaps, utilization as util
 from carepulse.plans.models import ClinicalModels
 from rows import chronic_codes, raw
 
