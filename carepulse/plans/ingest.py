@@ -25,8 +25,7 @@ INGEST_COLUMNS = ("bundle_id", "patient_id", "received_at", "status", "n_patient
 
 def ingest_status(bundles: DataFrame) -> DataFrame:
     """One row per input bundle row: loaded or rejected, and its resources by type."""
-    readable = B.is_readable(F.col("bundle"))
-    counts = B.type_counts(F.col("bundle"))
+    readable, counts = B.readable_with_type_counts(F.col("bundle"))
     names = ("n_patient", "n_condition", "n_observation", "n_encounter", "n_medication_request")
     return bundles.select(
         "bundle_id", "patient_id", "received_at",

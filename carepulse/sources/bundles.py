@@ -61,6 +61,33 @@ def explode_bundles(bundles: DataFrame, types: Iterable[str] = rules.RESOURCE_TY
                       & F.col("resource_type").isin(*list(types)))
 
 
+# As ENTRY_TYPES_SCHEMA, plus the text of a record that does not fit it.
+_CHECKED_TYPES_SCHEMA = ("struct<entry: array<struct<resource: struct<resourceType: string>>>, "
+                         "_corrupt: string>")
+
+
+def readable_with_type_counts(bundle: Column, types: Iterable[str] = rules.RESOURCE_TYPES
+                              ) -> tuple[Column, list[Column]]:
+    """(readable, counts per type) from one parse of the bundle text.
+
+    A text that fits the entry schema is a readable object. One that does
+    not (HTML, an array, truncated JSON, or an object whose ``entry`` has
+    another shape) falls back to the object test, which only these texts
+    pay for; its counts are 0. The result equals :func:`is_readable` and
+    :func:`type_counts`.
+    """
+    parsed = F.from_json(bundle, _CHECKED_TYPES_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    fits = parsed.isNotNull() & parsed.getField("_corrupt").isNull()
+    readable = F.coalesce(fits | F.json_object_keys(bundle).isNotNull(), F.lit(False))
+    entry = F.coalesce(F.when(fits, parsed.getField("entry")),
+                       F.array().cast("array<struct<resource: struct<resourceType: string>>>"))
+
+    def of_type(t: str):
+        return lambda e: e["resource"]["resourceType"] == t
+
+    return readable, [F.size(F.filter(entry, of_type(t))).cast("bigint") for t in types]
+
+
 def type_counts(bundle: Column, types: Iterable[str] = rules.RESOURCE_TYPES) -> list[Column]:
     """Per-row counts of entry resources of each type, 0 without entries (no explode)."""
     entry = F.coalesce(F.from_json(bundle, ENTRY_TYPES_SCHEMA).getField("entry"),

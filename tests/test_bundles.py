@@ -179,3 +179,21 @@ def test_unreadable_text_gives_no_resources(spark):
     df = bundles_df(spark, [(f"b{i}", "p1", t) for i, t in enumerate(texts)])
     got = [(r.bundle_id, r.resource_type) for r in B.explode_bundles(df).collect()]
     assert got == [(f"b{len(texts) - 1}", "Patient")]
+
+
+def test_one_parse_status_equals_the_separate_tests(spark):
+    # Made-up deliveries, damaged in the ways landed bundles are.
+    texts = ['[' + bundle(PATIENT) + ']', "<html>503</html>", bundle(PATIENT, CONDITION)[:-9],
+             '"text"', "123", "{}", '{"entry": null}', '{"entry": []}',
+             '{"entry": {"resource": {"resourceType": "Patient"}}}', "", None, "null",
+             bundle(PATIENT, PATIENT2, CONDITION, OBSERVATION, OTHER, MEDICATION, ENCOUNTER),
+             bundle(PATIENT) + " trailing"]
+    df = spark.createDataFrame([(t,) for t in texts], "bundle string")
+    readable, counts = B.readable_with_type_counts(F.col("bundle"))
+    one = df.select(readable.alias("r"), *[c.alias(f"c{i}") for i, c in enumerate(counts)])
+    two = df.select(B.is_readable(F.col("bundle")).alias("r"),
+                    *[F.when(B.is_readable(F.col("bundle")), c).otherwise(0).alias(f"c{i}")
+                      for i, c in enumerate(B.type_counts(F.col("bundle")))])
+    got, want = [tuple(r) for r in one.collect()], [tuple(r) for r in two.collect()]
+    assert got == want
+    assert got[12] == (True, 2, 1, 1, 1, 1)
