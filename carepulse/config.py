@@ -34,9 +34,9 @@ class Params:
     # Customer the product events are emitted for.
     customer_id: str = "carepulse"
     seed: int = 42
-    # Scoped loads: inclusive clinical date range (None leaves that side open).
-    scope_from: dt.date | None = dt.date(2025, 1, 1)
-    scope_to: dt.date | None = dt.date(2026, 6, 30)
+    # Scoped loads: inclusive clinical date range (None, the default, leaves that side open).
+    scope_from: dt.date | None = None
+    scope_to: dt.date | None = None
 
     def with_(self, **changes) -> "Params":
         return replace(self, **changes)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from carepulse import rules
 from carepulse.functions import iso_text, round_ratio, sha256_hex
 
+log = logging.getLogger(__name__)
+
 VALIDATION_COLUMNS = ("event", "distinct_id", "sent_at", "status", "missing")
 ENRICHED_COLUMNS = ("event", "distinct_id", "properties", "sent_at")
 
@@ -56,6 +59,23 @@ def validate_events(events: DataFrame, strict: bool = False) -> DataFrame:
                          missing.alias("missing"))
 
 
+def log_missing_properties(events: DataFrame) -> dict[str, int]:
+    """Log and return how many events of each name lack required properties."""
+    found = validate_events(events).where(F.col("status") == "missing_properties")
+    counts = {r["event"]: r["count"] for r in found.groupBy("event").count().collect()}
+    for event, n in sorted(counts.items()):
+        log.warning("%d events %s lack required properties", n, event)
+    return counts
+
+
+def _last_values(properties: Column) -> Column:
+    """The map with one entry per key, the last one winning as in most JSON readers."""
+    keys = F.map_keys(properties)
+    return F.map_from_entries(F.filter(
+        F.map_entries(properties),
+        lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"])))
+
+
 def enrich_events(events: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Known events stamped with the schema version and tracking time, distinct id resolved.
 
@@ -64,7 +84,7 @@ def enrich_events(events: DataFrame, run_ts: dt.datetime) -> DataFrame:
     JSON null), else ``unknown`` when that key is absent.
     """
     known = events.where(F.col("event").isin(*rules.EVENT_SCHEMAS))
-    props = F.from_json(F.col("properties"), "map<string, variant>")
+    props = _last_values(F.from_json(F.col("properties"), "map<string, variant>"))
     stamps = {"_schema_version": rules.EVENT_SCHEMA_VERSION, "_tracked_at": iso_text(run_ts)}
     kept = F.map_filter(props, lambda k, v: ~k.isin(*stamps))
     added = F.create_map(*[x for k, v in stamps.items()

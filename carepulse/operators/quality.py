@@ -7,7 +7,8 @@ table, so it scales with the table and never brings rows to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,10 +138,10 @@ def _by_model(checks):
     return grouped
 
 
-def not_null_failures(models: Mapping[str, DataFrame]) -> DataFrame:
+def not_null_failures(models: Mapping[str, DataFrame], required=NOT_NULL) -> DataFrame:
     """The not-NULL checks: one aggregate per checked table counts the NULLs of all its columns."""
     parts = []
-    for model, checks in _by_model(NOT_NULL).items():
+    for model, checks in _by_model(required).items():
         counts = models[model].agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}")
                                      for i, (_, c) in enumerate(checks)])
         stacked = F.explode(F.array(*[
@@ -200,13 +201,29 @@ def range_failures(models: Mapping[str, DataFrame]) -> DataFrame:
     return _value_failures(models, _value_checks(accepted=False))
 
 
+def single_checks(models: Mapping[str, DataFrame], raw_encounters: DataFrame
+                  ) -> list[Callable[[], DataFrame]]:
+    """One function per declared check, in the order of ``all_check_ids``."""
+    checks = [partial(not_null_failures, models, [c]) for c in NOT_NULL]
+    checks += [lambda m=m, c=c: check_unique(models[m], m, c) for m, c in UNIQUE]
+    accepted, ranges = _value_checks(ranges=False), _value_checks(accepted=False)
+    checks += [partial(_value_failures, models, [c]) for c in accepted]
+    checks += [lambda m=m, c=c, p=p, k=k: check_relationship(models[m], m, c, models[p], k)
+               for m, c, p, k in RELATIONSHIPS]
+    checks += [partial(_value_failures, models, [c]) for c in ranges]
+    return [*checks, lambda: _date_failures(raw_encounters)]
+
+
+def _date_failures(raw_encounters: DataFrame) -> DataFrame:
+    return _rows(check_encounter_dates(raw_encounters), ENCOUNTER_DATES_CHECK,
+                 F.col("period_start"), F.lit(True))
+
+
 def failing_rows(models: Mapping[str, DataFrame], raw_encounters: DataFrame) -> DataFrame:
     """Every failing value of all 33 checks, with the encounter-date rows counted per value."""
-    dates = check_encounter_dates(raw_encounters)
-    date_rows = _rows(dates, ENCOUNTER_DATES_CHECK, F.col("period_start"), F.lit(True))
     return _union([not_null_failures(models), unique_failures(models),
                    _value_failures(models, _value_checks()), relationship_failures(models),
-                   date_rows])
+                   _date_failures(raw_encounters)])
 
 
 def summarize_checks(failures: DataFrame) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions import round_ratio
+from carepulse.sources.tables import TableStore
+
+log = logging.getLogger(__name__)
 
 KEYS = ("patient_id", "condition_type")
 SCORE_COLUMNS = ("patient_id", "condition_type", "gap_risk_score", "high_risk_flag", "scored_at")
@@ -62,6 +67,15 @@ def upsert_scores(target: DataFrame, batches: DataFrame) -> DataFrame:
     return kept.unionByName(latest.select(*SCORE_COLUMNS))
 
 
+def publish_scores(store: TableStore, target: DataFrame, batches: DataFrame) -> DataFrame:
+    """Write the updated score table and, as ``rejected_scores``, the keys not applied."""
+    rejected = store.publish("rejected_scores", rejected_updates(batches))
+    n = rejected.count()
+    if n:
+        log.warning("%d score keys have conflicting values in one run and were not applied", n)
+    return store.publish("gap_scores", upsert_scores(target, batches))
+
+
 def score_run_changes(batches: DataFrame, places: int = 4) -> DataFrame:
     """Per scoring run and care-gap type: keys scored, new and dropped since the previous run.
 
@@ -90,9 +104,9 @@ def score_run_changes(batches: DataFrame, places: int = 4) -> DataFrame:
     # One row per run: a bounded table, so an ordered window over it is cheap.
     runs = batches.select("run_date").distinct().select(
         "run_date", F.lag("run_date").over(Window.orderBy("run_date")).alias("previous_run"))
-    current = per_key.join(runs, "run_date").withColumn("in_current", F.lit(True))
+    current = per_key.join(F.broadcast(runs), "run_date").withColumn("in_current", F.lit(True))
     previous = (per_key.select(F.col("run_date").alias("previous_run"), *KEYS)
-                .join(runs, "previous_run").withColumn("in_previous", F.lit(True)))
+                .join(F.broadcast(runs), "previous_run").withColumn("in_previous", F.lit(True)))
     both = current.join(previous, ["run_date", "previous_run", *KEYS], "full")
     has_previous = F.col("previous_run").isNotNull()
     in_current = F.coalesce("in_current", F.lit(False))

@@ -135,7 +135,10 @@ def stage_observations(raw: DataFrame) -> DataFrame:
     """Typed results, dropping cancelled, erroneous, status-less and undated ones."""
     status = F.lower(F.col("status"))
     effective = parse_timestamp(F.col("effective_datetime"))
-    value = F.regexp_replace(F.col("value_quantity"), " ", "").try_cast("double")
+    number = F.regexp_replace(F.col("value_quantity"), " ", "")
+    # A cast alone would also take Java's "98.6F", "5d" and "NaN" for numbers.
+    value = F.when(number.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
+                   number.try_cast("double"))
     typed = raw.select(
         "observation_id", "patient_id",
         status.alias("status"),

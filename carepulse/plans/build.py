@@ -43,8 +43,7 @@ def build_all_models(spark: SparkSession, location: str, store: TableStore,
     analyze(spark, store.latest_path("patient_spine"), "patient_spine")
     published = {"patient_spine": spine}
     for name in TABLE_MODELS[1:]:
-        store.write(name, models.model(name))
-        published[name] = store.read(name)
+        published[name] = store.publish(name, models.model(name))
         # Later models read the written table, not a second evaluation of its plan.
         models.__dict__[name] = published[name]
     models.utilization_counts.unpersist()

@@ -30,25 +30,16 @@ def run_checks(models: Mapping[str, DataFrame], raw_encounters: DataFrame, store
 
 def _one_by_one(models, raw_encounters, failures_path) -> DataFrame:
     spark = raw_encounters.sparkSession
-    families = [(quality.not_null_failures, "not_null:"), (quality.unique_failures, "unique:"),
-                (quality.accepted_value_failures, "accepted_values:"),
-                (quality.relationship_failures, "relationships:"),
-                (quality.range_failures, "between:")]
     rows = {}
-    for family, prefix in families:
+    checks = quality.single_checks(models, raw_encounters)
+    for i, (cid, check) in enumerate(zip(quality.all_check_ids(), checks, strict=True)):
+        path = f"{failures_path}/check={i}"
         try:
-            df = family(models)
-            df.write.mode("append").parquet(failures_path)
-            for r in df.groupBy("check_id").agg(F.sum("n_rows").alias("n")).collect():
-                rows[r["check_id"]] = r["n"]
-        except Exception:
-            for cid in quality.all_check_ids():
-                if cid.startswith(prefix):
-                    rows[cid] = None
-    try:
-        rows[quality.ENCOUNTER_DATES_CHECK] = quality.check_encounter_dates(raw_encounters).count()
-    except Exception:
-        rows[quality.ENCOUNTER_DATES_CHECK] = None
+            check().write.mode("overwrite").parquet(path)
+            rows[cid] = spark.read.parquet(path).agg(F.coalesce(F.sum("n_rows"), F.lit(0))
+                                                     ).first()[0]
+        except Exception:  # this check cannot run: it counts as failed
+            rows[cid] = None
     out = []
     for cid in quality.all_check_ids():
         n = rows.get(cid, 0)

@@ -24,31 +24,46 @@ def daily_run(spark: SparkSession, location: str, root: str, params: Params = DE
               model_path: str | None = None, block_on_failed_checks: bool = True) -> DataFrame:
     """Run the chain over the tables at ``location``, writing everything under ``root``.
 
+    Runs of later days on the same ``root`` continue from the tables that the earlier ones left.
     ``model_path`` names a model saved by the training job; without one,
     the scoring step is skipped.
     """
     steps: list[tuple[str, str, int]] = []
     store = TableStore(spark, f"{root}/tables")
 
-    stale = refresh.stale_patients(read_table(spark, location, "patients"), params.run_ts,
+    fs = _FS(spark, root)
+
+    def raw_table(name: str) -> DataFrame:
+        """The landed rows and those that this and earlier runs appended."""
+        base = read_table(spark, location, name)
+        appended = f"{root}/raw/{name}"
+        if fs.exists(appended):
+            base = base.unionByName(spark.read.schema(schemas.RAW[name]).parquet(appended))
+        return base
+
+    stale = refresh.stale_patients(raw_table("patients"), params.run_ts,
                                    params.stale_hours, params.stale_limit)
     stale_path = store.write("stale_patients", stale)
     stale = spark.read.parquet(stale_path)
     steps.append(("stale_patients", "ok", stale.count()))
 
+    # A delivery is loaded once: its resources would otherwise repeat in the raw tables each day.
+    bundles = read_table(spark, location, "fhir_bundles")
+    delivery = ["bundle_id", "received_at", "patient_id"]
+    if store.exists("loaded_bundles"):
+        bundles = bundles.join(store.read("loaded_bundles"), delivery, "left_anti").select(
+            *bundles.columns)
+    new = store.publish("new_bundles", bundles.join(
+        stale.select("patient_id").distinct(), "patient_id", "left_semi").select(*delivery)
+        .distinct())
     loaded = ingest.ingest_requested_patients(
-        read_table(spark, location, "fhir_bundles"), stale.select("patient_id"), params.run_ts,
+        bundles, stale.select("patient_id"), params.run_ts,
         f"{root}/raw", f"{root}/quarantine", rules.RESOURCE_TYPES, None, None)
     steps.append(("ingest", "ok", sum(r["appended"] for r in loaded.collect())))
+    store.write("loaded_bundles", store.read("loaded_bundles").union(new)
+                if store.exists("loaded_bundles") else new)
 
-    fs = _FS(spark, root)
-    raw = {}
-    for name in schemas.RAW:
-        base = read_table(spark, location, name)
-        appended = f"{root}/raw/{name}"
-        if fs.exists(appended):
-            base = base.unionByName(spark.read.schema(schemas.RAW[name]).parquet(appended))
-        raw[name] = base
+    raw = {name: raw_table(name) for name in schemas.RAW}
     built, models = build.build_all_models(spark, location, store, params, raw=raw)
     steps.append(("build_all_models", "ok", built.agg(F.sum("row_count")).first()[0]))
 
@@ -75,9 +90,9 @@ def daily_run(spark: SparkSession, location: str, root: str, params: Params = DE
             "patient_id", "condition_type", "gap_risk_score",
             F.col("high_risk_flag").cast("int").alias("high_risk_flag"), "scored_at",
             F.lit(params.run_ts.date()).alias("run_date"))
-        store.write("gap_scores", scores.upsert_scores(
-            read_table(spark, location, "gap_scores"), batch))
-        published = store.read("gap_scores")
+        current = (store.read("gap_scores") if store.exists("gap_scores")
+                   else read_table(spark, location, "gap_scores"))
+        published = scores.publish_scores(store, current, batch)
         steps.append(("upsert_scores", "ok", published.count()))
         flagged = events.care_gap_events(published, models.care_gaps, params.customer_id)
         store.write("care_gap_events", flagged)

@@ -285,8 +285,8 @@ def ingest_bundles_stream(spark: SparkSession, location: str, params: Params = D
                           ) -> DataFrame:
     from carepulse.streaming import bundles as stream
     root = run_dir(spark, "ingest_stream")
-    query = stream.start_bundle_stream(spark, location, f"{root}/sink", f"{root}/checkpoint",
-                                       params.run_ts, glob="fhir_bundles.parquet")
+    query = stream.start_bundle_stream(spark, f"{location}/fhir_bundles.parquet",
+                                       f"{root}/sink", f"{root}/checkpoint", params.run_ts)
     query.awaitTermination()
     return stream.read_stream_output(spark, f"{root}/sink", "status")
 
@@ -322,26 +322,42 @@ def _checked_models(spark, location, params):
     return m, {n: m.model(n) for n in names}
 
 
+class _ModelPlans(dict):
+    """Models by name, each planned when a check first reads it; nothing is published."""
+
+    def __init__(self, models) -> None:
+        super().__init__()
+        self._models = models
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = self._models.model(name)
+        return self[name]
+
+
+def _plans(spark, location, params) -> _ModelPlans:
+    return _ModelPlans(_models(spark, location, params))
+
+
 def check_not_null(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
-    return quality.not_null_failures(_checked_models(spark, location, params)[1])
+    return quality.not_null_failures(_plans(spark, location, params))
 
 
 def check_unique(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
-    return quality.unique_failures(_checked_models(spark, location, params)[1])
+    return quality.unique_failures(_plans(spark, location, params))
 
 
 def check_accepted_values(spark: SparkSession, location: str, params: Params = DEFAULT
                           ) -> DataFrame:
-    return quality.accepted_value_failures(_checked_models(spark, location, params)[1])
+    return quality.accepted_value_failures(_plans(spark, location, params))
 
 
 def check_relationships(spark: SparkSession, location: str, params: Params = DEFAULT
                         ) -> DataFrame:
-    return quality.relationship_failures(_checked_models(spark, location, params)[1])
+    return quality.relationship_failures(_plans(spark, location, params))
 
 
 def check_ranges(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
-    return quality.range_failures(_checked_models(spark, location, params)[1])
+    return quality.range_failures(_plans(spark, location, params))
 
 
 def check_encounter_dates(spark: SparkSession, location: str) -> DataFrame:
@@ -360,15 +376,17 @@ def validate_events(spark: SparkSession, location: str) -> DataFrame:
 
 
 def enrich_events(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
-    return ev_ops.enrich_events(read_table(spark, location, "product_events"), params.run_ts)
+    found = read_table(spark, location, "product_events")
+    ev_ops.log_missing_properties(found)
+    return ev_ops.enrich_events(found, params.run_ts)
 
 
 def validate_events_stream(spark: SparkSession, location: str, params: Params = DEFAULT
                            ) -> DataFrame:
     from carepulse.streaming import events as stream
     root = run_dir(spark, "events_stream")
-    query = stream.start_event_stream(spark, location, f"{root}/sink", f"{root}/checkpoint",
-                                      params.run_ts, glob="product_events.parquet")
+    query = stream.start_event_stream(spark, f"{location}/product_events.parquet",
+                                      f"{root}/sink", f"{root}/checkpoint", params.run_ts)
     query.awaitTermination()
     return stream.read_event_output(spark, f"{root}/sink", "validation")
 
@@ -424,11 +442,8 @@ def score_run_changes(spark: SparkSession, location: str) -> DataFrame:
 
 def upsert_scores(spark: SparkSession, location: str) -> DataFrame:
     store = TableStore(spark, run_dir(spark, "scores"))
-    store.write("gap_scores", read_table(spark, location, "gap_scores"))
-    current = store.read("gap_scores")
-    store.write("gap_scores", score_ops.upsert_scores(
-        current, read_table(spark, location, "score_batches")))
-    return store.read("gap_scores")
+    return score_ops.publish_scores(store, read_table(spark, location, "gap_scores"),
+                                    read_table(spark, location, "score_batches"))
 
 
 # The gap-closure model ------------------------------------------------------------------------

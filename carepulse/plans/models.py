@@ -90,8 +90,7 @@ class ClinicalModels:
     def patient_spine(self) -> DataFrame:
         if self.store is None:
             return self.patient_spine_plan
-        self.store.write("patient_spine", self.patient_spine_plan)
-        return self.store.read("patient_spine")
+        return self.store.publish("patient_spine", self.patient_spine_plan)
 
     @cached_property
     def deduped_conditions(self) -> DataFrame:

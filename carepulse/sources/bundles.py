@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from carepulse import rules
 from carepulse.functions import clean, parse_date, strip_patient_prefix
 
-# Each entry's resource is kept as JSON text until it is routed to its flattener.
-ENTRY_SCHEMA = "struct<entry: array<struct<resource: string>>>"
-# Enough of each entry to count resources by type without keeping their text.
-ENTRY_TYPES_SCHEMA = "struct<entry: array<struct<resource: struct<resourceType: string>>>>"
+# Every entry is parsed on its own, so an odd one does not cost the others of its bundle.
+ENTRIES_SCHEMA = "struct<entry: array<string>>"
+ENTRY_SCHEMA = "struct<resource: string>"
 RESOURCE_HEAD_SCHEMA = "struct<resourceType: string, id: string>"
 
 RESOURCE_COLUMNS = ("bundle_id", "received_at", "position", "resource_type", "resource_id",
@@ -27,8 +26,13 @@ RESOURCE_COLUMNS = ("bundle_id", "received_at", "position", "resource_type", "re
 
 
 def is_readable(bundle: Column) -> Column:
-    """True when the text is a JSON object; false for invalid JSON, HTML, arrays or NULL."""
-    return F.coalesce(F.json_object_keys(bundle).isNotNull(), F.lit(False))
+    """True when the text is one JSON object and nothing else.
+
+    False for truncated or otherwise invalid JSON, HTML, arrays, NULL, and for an object with
+    text or another object behind it. Only the array length sees what follows the object.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), bundle, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(bundle).isNotNull() & alone, F.lit(False))
 
 
 def split_bad_bundles(bundles: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -45,12 +49,12 @@ def explode_bundles(bundles: DataFrame, types: Iterable[str] = rules.RESOURCE_TY
     resource repeated in ``entry`` gives two rows. Unreadable bundles,
     bundles without ``entry`` and entries without a resource give no rows.
     """
-    # One parse per bundle: text that is not a JSON object (HTML, an array, truncated JSON)
-    # parses to a NULL entry list, so it gives no rows without a separate readability test.
-    entries = bundles.select(
+    entries = bundles.where(is_readable(F.col("bundle"))).select(
         "bundle_id", "received_at",
-        F.posexplode(F.from_json("bundle", ENTRY_SCHEMA).getField("entry")).alias(
-            "position", "e"))
+        F.posexplode(F.from_json("bundle", ENTRIES_SCHEMA).getField("entry")).alias(
+            "position", "entry"))
+    entries = entries.select("bundle_id", "received_at", "position",
+                             F.from_json("entry", ENTRY_SCHEMA).alias("e"))
     head = F.from_json(F.col("e.resource"), RESOURCE_HEAD_SCHEMA)
     rows = entries.select(
         "bundle_id", "received_at", F.col("position").cast("int").alias("position"),
@@ -61,41 +65,24 @@ def explode_bundles(bundles: DataFrame, types: Iterable[str] = rules.RESOURCE_TY
                       & F.col("resource_type").isin(*list(types)))
 
 
-# As ENTRY_TYPES_SCHEMA, plus the text of a record that does not fit it.
-_CHECKED_TYPES_SCHEMA = ("struct<entry: array<struct<resource: struct<resourceType: string>>>, "
-                         "_corrupt: string>")
-
-
 def readable_with_type_counts(bundle: Column, types: Iterable[str] = rules.RESOURCE_TYPES
                               ) -> tuple[Column, list[Column]]:
-    """(readable, counts per type) from one parse of the bundle text.
-
-    A text that fits the entry schema is a readable object. One that does
-    not (HTML, an array, truncated JSON, or an object whose ``entry`` has
-    another shape) falls back to the object test, which only these texts
-    pay for; its counts are 0. The result equals :func:`is_readable` and
-    :func:`type_counts`.
-    """
-    parsed = F.from_json(bundle, _CHECKED_TYPES_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    fits = parsed.isNotNull() & parsed.getField("_corrupt").isNull()
-    readable = F.coalesce(fits | F.json_object_keys(bundle).isNotNull(), F.lit(False))
-    entry = F.coalesce(F.when(fits, parsed.getField("entry")),
-                       F.array().cast("array<struct<resource: struct<resourceType: string>>>"))
-
-    def of_type(t: str):
-        return lambda e: e["resource"]["resourceType"] == t
-
-    return readable, [F.size(F.filter(entry, of_type(t))).cast("bigint") for t in types]
+    """Whether the bundle is readable, and its entries of each type; 0 in an unreadable one."""
+    readable = is_readable(bundle)
+    return readable, [F.when(readable, n).otherwise(F.lit(0).cast("bigint"))
+                      for n in type_counts(bundle, types)]
 
 
 def type_counts(bundle: Column, types: Iterable[str] = rules.RESOURCE_TYPES) -> list[Column]:
     """Per-row counts of entry resources of each type, 0 without entries (no explode)."""
-    entry = F.coalesce(F.from_json(bundle, ENTRY_TYPES_SCHEMA).getField("entry"),
-                       F.array().cast("array<struct<resource: struct<resourceType: string>>>"))
-    def of_type(t: str):
-        return lambda e: e["resource"]["resourceType"] == t
+    entry = F.coalesce(F.from_json(bundle, ENTRIES_SCHEMA).getField("entry"),
+                       F.array().cast("array<string>"))
+    found = F.transform(entry, lambda e: F.get_json_object(e, "$.resource.resourceType"))
+
+    def count(wanted: str) -> Column:
+        return F.size(F.filter(found, lambda t: t == wanted)).cast("bigint")
 
-    return [F.size(F.filter(entry, of_type(t))).cast("bigint") for t in types]
+    return [count(t) for t in types]
 
 
 # The fields scoping needs from any kept resource.

@@ -178,7 +178,21 @@ def test_unreadable_text_gives_no_resources(spark):
              bundle(PATIENT) + " trailing"]
     df = bundles_df(spark, [(f"b{i}", "p1", t) for i, t in enumerate(texts)])
     got = [(r.bundle_id, r.resource_type) for r in B.explode_bundles(df).collect()]
-    assert got == [(f"b{len(texts) - 1}", "Patient")]
+    assert got == []
+
+
+def test_odd_entries_do_not_cost_the_others(spark):
+    # Made-up entries of unexpected shapes between good ones.
+    good = json.dumps({"resource": {"resourceType": "Patient", "id": "p1"}})
+    texts = ['{"entry": [%s, "x", null, 7, [1], {"resource": null}, %s]}' % (good, good),
+             '{"entry": [%s]}{"entry": [%s]}' % (good, good),
+             '{"entry": [%s]},{"entry": [%s]}' % (good, good)]
+    df = bundles_df(spark, [(f"b{i}", "p1", t) for i, t in enumerate(texts)])
+    rows = B.explode_bundles(df).collect()
+    assert [(r.bundle_id, r.position, r.resource_id) for r in rows] == [("b0", 0, "p1"),
+                                                                        ("b0", 6, "p1")]
+    readable, rejected = B.split_bad_bundles(df)
+    assert [r.bundle_id for r in readable.collect()] == ["b0"] and rejected.count() == 2
 
 
 def test_one_parse_status_equals_the_separate_tests(spark):
