@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from carepulse.llm.common import checkpointed
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """The number of distinct links and two hashes over all of them, in any order."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")),
+                           F.bit_xor(F.xxhash64("b", "a", F.lit(1)))).first())
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b); the root is the component's least node.
 
@@ -17,6 +23,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = checkpointed(links.where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = _fingerprint(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select(
@@ -27,9 +34,8 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(least, F.col("a") == F.col("n"))
         new = checkpointed(small.select("a", F.col("m").alias("b")).union(
             small.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct())
-        changed = new.exceptAll(edges).limit(1).count() or edges.exceptAll(new).limit(1).count()
-        edges = new
-        if not changed:
+        edges, before, state = new, state, _fingerprint(new)
+        if state == before:
             break
     found = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return found.union(edges.select("b", "b").distinct())
