@@ -8,7 +8,8 @@ parameters gives the same tables.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,10 @@ class Params:
     run_ts: dt.datetime = dt.datetime(2026, 7, 1, 6, 0, 0)
     # A measure is overdue when its last result is at least this many days old.
     gap_days: int = 365
+    # Measures with a number of days of their own, by condition type.
+    measure_gap_days: Mapping[str, int] = field(default_factory=dict)
+    # CSV or Parquet file with the chronic-condition codes; None takes the input table.
+    code_set: str | None = None
     # Utilization and medication windows look back this many months.
     lookback_months: int = 12
     # An inpatient stay starting this many days after the previous discharge

@@ -75,13 +75,17 @@ def roc_auc(scored: DataFrame, score: str = "gap_risk_score", label: str = "labe
     counts = score_counts(scored, score, label)
     cum = running_totals(counts, F.col("score"), ["neg"])
     # The totals and the area in one aggregate over the running totals.
+    # Products of two counts pass the range of a bigint at a few billion rows.
+    wide = "decimal(19,0)"
+    below = 2 * (F.col("cum_neg") - F.col("neg")) + F.col("neg")
     out = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                  F.sum(F.col("pos") * (2 * (F.col("cum_neg") - F.col("neg")) + F.col("neg")))
+                  F.sum((F.col("pos").cast(wide) * below.cast(wide)).cast("decimal(28,0)"))
                   .alias("twice_area"))
     p, n = F.coalesce(F.col("P"), F.lit(0)), F.coalesce(F.col("N"), F.lit(0))
+    pairs = (2 * p).cast(wide) * n.cast(wide)
     return out.select(
         (p + n).cast("bigint").alias("n_rows"), p.cast("bigint").alias("n_positive"),
-        F.when((p > 0) & (n > 0), round_ratio(F.col("twice_area"), 2 * p * n, places)).alias(
+        F.when((p > 0) & (n > 0), round_ratio(F.col("twice_area"), pairs, places)).alias(
             "roc_auc"))
 
 

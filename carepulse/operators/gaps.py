@@ -8,6 +8,7 @@ to its eligible measures before one join with the recency table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -92,7 +93,19 @@ def risk_tier(days: Column) -> Column:
     return expr.otherwise(rules.RISK_TIER_DEFAULT)
 
 
-def gap_status(days_since: Column, gap_days: int) -> tuple[Column, Column]:
+def overdue_days(gap_days: int, measure_gap_days: Mapping[str, int],
+                 measures=rules.MEASURES) -> Column:
+    """Days from which the row's measure is overdue: its own number if it has one."""
+    unknown = set(measure_gap_days) - {m.condition_type for m in measures}
+    if unknown:
+        raise ValueError(f"no such measure: {', '.join(sorted(unknown))}")
+    days = F.lit(gap_days)
+    for condition_type, own in measure_gap_days.items():
+        days = F.when(F.col("condition_type") == condition_type, own).otherwise(days)
+    return days
+
+
+def gap_status(days_since: Column, gap_days: int | Column) -> tuple[Column, Column]:
     """(days, gap_flag): never measured is 9999 days; overdue from ``gap_days``."""
     days = F.coalesce(days_since, F.lit(rules.NEVER_DAYS).cast("bigint"))
     return days, days >= gap_days
@@ -122,12 +135,18 @@ CARE_GAP_COLUMNS = (
 
 
 def care_gaps(spine: DataFrame, recency: DataFrame, run_ts: dt.datetime, gap_days: int = 365,
-              measures=rules.MEASURES) -> DataFrame:
-    """One row per spine patient and eligible measure, closed gaps included."""
+              measures=rules.MEASURES, measure_gap_days: Mapping[str, int] | None = None
+              ) -> DataFrame:
+    """One row per spine patient and eligible measure, closed gaps included.
+
+    ``measure_gap_days`` gives single measures, by condition type, a number
+    of days other than ``gap_days``.
+    """
     expanded = (spine.select("*", F.explode(_eligible_measures(measures)).alias("m"))
                 .select("*", "m.*").drop("m"))
     joined = expanded.join(recency, ["patient_id", "condition_type"], "left")
-    days, flag = gap_status(F.col("days_since_gap_obs"), gap_days)
+    days, flag = gap_status(F.col("days_since_gap_obs"),
+                            overdue_days(gap_days, measure_gap_days or {}, measures))
     return joined.select(
         surrogate_key(F.col("patient_id"), F.col("condition_type")).alias("care_gap_id"),
         "patient_id", "condition_type", "gap_description", "gap_loinc_code",

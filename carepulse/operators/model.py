@@ -28,6 +28,8 @@ CATEGORICAL_FEATURES = (("gender", "gender_onehot"), ("condition_type", "conditi
                         ("urban_rural_classification", "urban_rural_onehot"))
 LABEL = "gap_closed_30d"
 MIN_DAYS_SINCE_OBS = 30
+#: A categorical feature with more distinct values than this is an error.
+MAX_CATEGORIES = 200
 
 TRAINING_COLUMNS = ("patient_id", "condition_type", "age", "n_chronic_conditions",
                     "n_ed_visits_12mo", "n_ip_visits_12mo", "days_since_last_encounter",
@@ -150,9 +152,11 @@ class Preprocessor:
             stats = train.agg(*parts).first()
             cats = {}
             for col, _ in CATEGORICAL_FEATURES:
-                # Category lists are tiny; they are part of the fitted model.
+                # The list is part of the fitted model, with one plan expression per value.
                 values = (train.where(F.col(col).isNotNull()).select(col).distinct()
-                          .orderBy(col).collect())
+                          .orderBy(col).limit(MAX_CATEGORIES + 1).collect())
+                if len(values) > MAX_CATEGORIES:
+                    raise ValueError(f"{col} has more than {MAX_CATEGORIES} distinct values")
                 cats[col] = [r[0] for r in values]
         finally:
             if persist_here:

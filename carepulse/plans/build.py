@@ -40,7 +40,7 @@ def build_all_models(spark: SparkSession, location: str, store: TableStore,
         counts.append((name, "view", df.count()))
     # The spine first: every mart reads the written spine.
     spine = models.patient_spine
-    analyze(spark, store.latest_path("patient_spine"), "patient_spine")
+    analyze(spark, models.patient_spine_path, "patient_spine")
     published = {"patient_spine": spine}
     for name in TABLE_MODELS[1:]:
         published[name] = store.publish(name, models.model(name))

@@ -118,7 +118,7 @@ def medication_summary(spark: SparkSession, location: str, params: Params = DEFA
 def patient_spine(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
     m = _models(spark, location, params, publish=True)
     spine = m.patient_spine
-    build.analyze(spark, m.store.latest_path("patient_spine"), "patient_spine")
+    build.analyze(spark, m.patient_spine_path, "patient_spine")
     return spine
 
 
@@ -147,7 +147,8 @@ def observation_value_trend(spark: SparkSession, location: str, params: Params =
 def hba1c_gaps(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
     m = _models(spark, location, params)
     return gaps.hba1c_gaps(m.stage_patients, m.stage_conditions, m.stage_observations,
-                           params.as_of, params.gap_days)
+                           params.as_of,
+                           params.measure_gap_days.get("diabetes", params.gap_days))
 
 
 # Utilization ------------------------------------------------------------------------------

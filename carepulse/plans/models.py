@@ -16,7 +16,7 @@ from carepulse.config import DEFAULT, Params
 from carepulse.operators import (
     cohorts, conditions, gaps, reports, spine, staging, summaries, utilization as util,
 )
-from carepulse.sources.tables import TableStore, read_table
+from carepulse.sources.tables import TableStore, load_code_set, read_table
 
 STAGING_MODELS = ("stage_patients", "stage_conditions", "stage_observations",
                   "stage_encounters", "stage_medications")
@@ -41,7 +41,10 @@ class ClinicalModels:
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            self._raw[name] = read_table(self.spark, self.location, name)
+            if name == "chronic_codes" and self.params.code_set:
+                self._raw[name] = load_code_set(self.spark, self.params.code_set)
+            else:
+                self._raw[name] = read_table(self.spark, self.location, name)
         return self._raw[name]
 
     # Staging -----------------------------------------------------------------------------
@@ -86,11 +89,16 @@ class ClinicalModels:
         return spine.patient_spine(self.stage_patients, self.condition_summary,
                                    self.encounter_summary, self.medication_summary)
 
+    @cached_property
+    def patient_spine_path(self) -> str:
+        """The version of the spine that this build has written."""
+        return self.store.write("patient_spine", self.patient_spine_plan)
+
     @cached_property
     def patient_spine(self) -> DataFrame:
         if self.store is None:
             return self.patient_spine_plan
-        return self.store.publish("patient_spine", self.patient_spine_plan)
+        return self.spark.read.parquet(self.patient_spine_path)
 
     @cached_property
     def deduped_conditions(self) -> DataFrame:
@@ -110,7 +118,8 @@ class ClinicalModels:
     @cached_property
     def care_gaps(self) -> DataFrame:
         return gaps.care_gaps(self.patient_spine, self.observation_recency, self.params.run_ts,
-                              self.params.gap_days)
+                              self.params.gap_days,
+                              measure_gap_days=self.params.measure_gap_days)
 
     @cached_property
     def utilization_counts(self) -> DataFrame:

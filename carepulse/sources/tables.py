@@ -54,11 +54,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for this library's outputs on storage the whole cluster shares.
 
     It lies under ``carepulse.work.dir`` when set, else under the session's
-    ``spark.checkpoint.dir``, else under the SQL warehouse folder.
+    ``spark.checkpoint.dir``, else under the SQL warehouse folder. On a
+    cluster, a warehouse on a machine's own disk is an error.
     """
     base = (spark.conf.get("carepulse.work.dir", None)
-            or spark.conf.get("spark.checkpoint.dir", None)
-            or spark.conf.get("spark.sql.warehouse.dir"))
+            or spark.conf.get("spark.checkpoint.dir", None))
+    if base is None:
+        base = spark.conf.get("spark.sql.warehouse.dir")
+        if base.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set carepulse.work.dir to a folder that all executors share")
     return "/".join([base.rstrip("/"), "carepulse", *parts])
 
 
