@@ -37,6 +37,12 @@ def property_keys(properties: Column) -> Column:
     return F.coalesce(F.json_object_keys(properties), F.array().cast("array<string>"))
 
 
+def missing_properties(event: Column, properties: Column) -> Column:
+    """Required properties that the event lacks, in declared order; NULL for unknown names."""
+    keys = property_keys(properties)
+    return F.filter(_required(event), lambda k: ~F.array_contains(keys, k))
+
+
 def validate_events(events: DataFrame, strict: bool = False) -> DataFrame:
     """Missing required properties per event; a key holding JSON null is present.
 
@@ -44,10 +50,8 @@ def validate_events(events: DataFrame, strict: bool = False) -> DataFrame:
     ``missing_properties`` otherwise. With ``strict`` the job fails on the
     first event with missing properties.
     """
-    keys = property_keys(F.col("properties"))
-    required = _required(F.col("event"))
-    missing = F.filter(required, lambda k: ~F.array_contains(keys, k))
-    status = (F.when(required.isNull(), "unknown_event")
+    missing = missing_properties(F.col("event"), F.col("properties"))
+    status = (F.when(missing.isNull(), "unknown_event")
               .when(F.size(missing) == 0, "valid")
               .otherwise("missing_properties"))
     if strict:
@@ -60,15 +64,19 @@ def validate_events(events: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def log_missing_properties(events: DataFrame) -> dict[str, int]:
-    """Log and return how many events of each name lack required properties."""
+    """Log and return how many events of each name lack required properties.
+
+    The warnings name the properties: one line per event name and set of them.
+    """
     found = validate_events(events).where(F.col("status") == "missing_properties")
-    counts = {r["event"]: r["count"] for r in found.groupBy("event").count().collect()}
-    for event, n in sorted(counts.items()):
-        log.warning("%d events %s lack required properties", n, event)
+    counts: dict[str, int] = {}
+    for r in found.groupBy("event", "missing").count().orderBy("event", "missing").collect():
+        log.warning("%d events %s lack %s", r["count"], r["event"], ", ".join(r["missing"]))
+        counts[r["event"]] = counts.get(r["event"], 0) + r["count"]
     return counts
 
 
-def _last_values(properties: Column) -> Column:
+def last_values(properties: Column) -> Column:
     """The map with one entry per key, the last one winning as in most JSON readers."""
     keys = F.map_keys(properties)
     return F.map_from_entries(F.filter(
@@ -84,7 +92,7 @@ def enrich_events(events: DataFrame, run_ts: dt.datetime) -> DataFrame:
     JSON null), else ``unknown`` when that key is absent.
     """
     known = events.where(F.col("event").isin(*rules.EVENT_SCHEMAS))
-    props = _last_values(F.from_json(F.col("properties"), "map<string, variant>"))
+    props = last_values(F.from_json(F.col("properties"), "map<string, variant>"))
     stamps = {"_schema_version": rules.EVENT_SCHEMA_VERSION, "_tracked_at": iso_text(run_ts)}
     kept = F.map_filter(props, lambda k, v: ~k.isin(*stamps))
     added = F.create_map(*[x for k, v in stamps.items()

@@ -16,7 +16,7 @@ from carepulse.config import DEFAULT, Params
 from carepulse.operators import conditions, gaps, latest, utilization as util
 from carepulse.plans import build
 from carepulse.plans.models import ClinicalModels
-from carepulse import rules
+from carepulse import rules, schemas
 from carepulse.operators import evaluation as evaluation_ops
 from carepulse.operators import events as ev_ops
 from carepulse.operators import model as model_ops
@@ -99,6 +99,22 @@ def beers_medications_elderly(spark: SparkSession, location: str, params: Params
     return medications.beers_medications_elderly(m.stage_patients, m.stage_medications)
 
 
+def chronic_prevalence(spark: SparkSession, location: str, params: Params = DEFAULT
+                       ) -> DataFrame:
+    """Patients with each chronic condition of the code set, and their share."""
+    from carepulse.operators import prevalence
+    m = _models(spark, location, params)
+    return prevalence.chronic_prevalence(m.stage_patients, m.stage_conditions,
+                                         m.raw("chronic_codes"))
+
+
+def row_count_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    """Days on which a raw table received unusually many or few rows."""
+    from carepulse.operators import load_volume
+    return load_volume.row_count_anomalies(
+        {name: read_table(spark, location, name) for name in schemas.RAW})
+
+
 # Summaries and the spine --------------------------------------------------------------------
 def condition_summary(spark: SparkSession, location: str, params: Params = DEFAULT
                       ) -> DataFrame:
@@ -151,6 +167,21 @@ def hba1c_gaps(spark: SparkSession, location: str, params: Params = DEFAULT) ->
                            params.measure_gap_days.get("diabetes", params.gap_days))
 
 
+def gap_closure_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Open gaps, and gaps closed since the previous run, per run and care-gap type."""
+    from carepulse.operators import closures
+    return closures.gap_closure_trend(read_table(spark, location, "gap_status_log"))
+
+
+def provider_gap_worklist(spark: SparkSession, location: str, params: Params = DEFAULT
+                          ) -> DataFrame:
+    """Open care gaps of each provider's current patients, most promising first."""
+    from carepulse.operators import worklist
+    return worklist.provider_gap_worklist(
+        care_gaps(spark, location, params), read_table(spark, location, "gap_scores"),
+        read_table(spark, location, "care_team"), params.as_of)
+
+
 # Utilization ------------------------------------------------------------------------------
 def utilization_counts(spark: SparkSession, location: str, params: Params = DEFAULT
                        ) -> DataFrame:
@@ -269,6 +300,11 @@ def resource_counts(spark: SparkSession, location: str) -> DataFrame:
     return bundle_ops.resource_counts(_resources(spark, location))
 
 
+def consolidated_bundles(spark: SparkSession, location: str) -> DataFrame:
+    """One bundle per patient with the newest version of each delivered resource."""
+    return bundle_ops.consolidated_bundles(_bundles(spark, location))
+
+
 def export_resources_json(spark: SparkSession, location: str) -> DataFrame:
     return ingest_jobs.export_resources_json(_resources(spark, location),
                                              run_dir(spark, "export"))
@@ -382,6 +418,14 @@ def enrich_events(spark: SparkSession, location: str, params: Params = DEFAULT)
     return ev_ops.enrich_events(found, params.run_ts)
 
 
+def customer_usage_report(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly product usage per customer; events with missing properties are logged."""
+    from carepulse.operators import usage
+    found = read_table(spark, location, "product_events")
+    ev_ops.log_missing_properties(found)
+    return usage.customer_usage_report(found)
+
+
 def validate_events_stream(spark: SparkSession, location: str, params: Params = DEFAULT
                            ) -> DataFrame:
     from carepulse.streaming import events as stream
@@ -549,3 +593,9 @@ def daily_care_gap_run(spark: SparkSession, location: str, params: Params = DEFA
     from carepulse.plans.daily import daily_run
     return daily_run(spark, location, run_dir(spark, "daily"), params,
                      model_path=f"{model_dir(spark, location)}/model")
+
+
+def catch_up_runs(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
+    """The daily load, care gaps and score upsert for every day that has scores."""
+    from carepulse.plans import catch_up
+    return catch_up.catch_up_runs(spark, location, run_dir(spark, "catch_up"), params)

@@ -72,6 +72,16 @@ SCORE_BATCHES = T.StructType([
     T.StructField("scored_at", T.TimestampNTZType()), T.StructField("run_date", T.DateType()),
 ])
 
+GAP_STATUS_LOG = T.StructType([
+    *_strings("patient_id", "condition_type", "gap_status"),
+    T.StructField("run_date", T.DateType()), T.StructField("logged_at", T.TimestampNTZType()),
+])
+
+CARE_TEAM = T.StructType([
+    *_strings("patient_id", "provider_id"),
+    T.StructField("assigned_on", T.DateType()), T.StructField("ended_on", T.DateType()),
+])
+
 # A prediction file as written by the scoring job: the flag is 0/1 in the file.
 # A labelled feature table exported for training: the training-set columns.
 TRAINING_FEATURES = T.StructType([
@@ -100,4 +110,6 @@ TABLES = {
     "gap_labels": GAP_LABELS,
     "gap_scores": GAP_SCORES,
     "score_batches": SCORE_BATCHES,
+    "gap_status_log": GAP_STATUS_LOG,
+    "care_team": CARE_TEAM,
 }

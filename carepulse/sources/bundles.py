@@ -41,26 +41,28 @@ def split_bad_bundles(bundles: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bundles.where(flag), bundles.where(~flag)
 
 
-def explode_bundles(bundles: DataFrame, types: Iterable[str] = rules.RESOURCE_TYPES
-                    ) -> DataFrame:
+def explode_bundles(bundles: DataFrame, types: Iterable[str] = rules.RESOURCE_TYPES,
+                    keep: Iterable[str] = ()) -> DataFrame:
     """One row per kept resource of every readable bundle, with its 0-based entry position.
 
     Duplicates stay: a bundle delivered twice gives its rows twice, and a
     resource repeated in ``entry`` gives two rows. Unreadable bundles,
     bundles without ``entry`` and entries without a resource give no rows.
+    ``keep`` names further columns of the bundle row to carry along.
     """
+    keep = tuple(keep)
     entries = bundles.where(is_readable(F.col("bundle"))).select(
-        "bundle_id", "received_at",
+        "bundle_id", "received_at", *keep,
         F.posexplode(F.from_json("bundle", ENTRIES_SCHEMA).getField("entry")).alias(
             "position", "entry"))
-    entries = entries.select("bundle_id", "received_at", "position",
+    entries = entries.select("bundle_id", "received_at", *keep, "position",
                              F.from_json("entry", ENTRY_SCHEMA).alias("e"))
     head = F.from_json(F.col("e.resource"), RESOURCE_HEAD_SCHEMA)
     rows = entries.select(
         "bundle_id", "received_at", F.col("position").cast("int").alias("position"),
         head.getField("resourceType").alias("resource_type"),
         head.getField("id").alias("resource_id"),
-        F.col("e.resource").alias("resource"))
+        F.col("e.resource").alias("resource"), *keep)
     return rows.where(F.col("resource").isNotNull()
                       & F.col("resource_type").isin(*list(types)))
 
@@ -149,3 +151,35 @@ def resource_counts(resources: DataFrame) -> DataFrame:
         F.when(F.col("_total") == 0, F.col("bundle_id")).alias("bundle_id"),
         F.when(F.col("_total") == 0, F.col("received_at")).alias("received_at"),
         "resource_type", "n")
+
+
+def consolidated_bundles(bundles: DataFrame) -> DataFrame:
+    """One collection bundle per patient, holding each delivered resource once.
+
+    Of the versions of a resource (same type and id) the one received last
+    stays, and within one delivery the one furthest down. Resources without
+    an id cannot be matched, so all of them stay.
+
+    The versions are reduced before the rest of a patient's resources meet in
+    one row, which is as large as the bundle that it returns.
+    """
+    resources = explode_bundles(bundles, keep=["patient_id"])
+    newest = F.max_by("resource", F.struct("received_at", "position"))
+    no_id = F.col("resource_id").isNull()
+    versions = resources.groupBy("patient_id", "resource_type", "resource_id").agg(
+        F.count("*").alias("n"), newest.alias("newest"),
+        F.collect_list(F.when(no_id, F.col("resource"))).alias("unmatched"))
+    ref = F.concat("resource_type", F.lit("/"), "resource_id")
+    patients = versions.groupBy("patient_id").agg(
+        F.sum("n").alias("n_delivered"),
+        F.flatten(F.collect_list(F.when(no_id, F.col("unmatched"))
+                                 .otherwise(F.array("newest")))).alias("kept"),
+        F.sort_array(F.collect_list(ref)).alias("resource_refs"))
+    n_resources = F.size("kept").cast("bigint")
+    entries = F.array_join(F.transform("kept", lambda r: F.concat(
+        F.lit('{"resource":'), r, F.lit("}"))), ",")
+    return patients.select(
+        "patient_id", "n_delivered", n_resources.alias("n_resources"), "resource_refs",
+        F.concat(F.lit('{"resourceType":"Bundle","type":"collection","total":'),
+                 n_resources.cast("string"), F.lit(',"entry":['), entries, F.lit("]}"))
+        .alias("bundle"))

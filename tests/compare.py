@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("patients", "conditions", "observations", "encounters", "medication_requests",
           "fhir_bundles", "requested_patients", "chronic_codes", "product_events", "gap_labels",
-          "gap_scores", "score_batches")
+          "gap_scores", "score_batches", "gap_status_log", "care_team")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
