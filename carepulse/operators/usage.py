@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse import rules
-from carepulse.operators.events import last_values, missing_properties
+from carepulse.operators.events import missing_properties
 
 GROUP = ("customer_id", "month")
+# Only these properties are parsed; of a repeated key, the last value holds.
+PROPERTIES = ("struct<customer_id: string, patient_id: string, cache_hit: variant, "
+              "latency_ms: variant>")
 
 
 def _typed(value: Column, json_types: str, as_type: str) -> Column:
@@ -29,20 +32,17 @@ def customer_usage_report(events: DataFrame) -> DataFrame:
     """
     known = events.where(F.col("event").isin(*rules.EVENT_SCHEMAS)).select(
         "event", "distinct_id", "properties", "sent_at").distinct()
-    properties = last_values(F.from_json("properties", "map<string, variant>"))
     parsed = known.select(
         "event", F.trunc("sent_at", "month").alias("month"),
         (F.size(missing_properties(F.col("event"), F.col("properties"))) > 0).alias("incomplete"),
-        properties.alias("p"))
+        F.from_json("properties", PROPERTIES).alias("p"))
     retrieved = F.col("event") == "patient_record_retrieved"
     queried = F.col("event") == "fhir_query_executed"
     rows = parsed.select(
-        F.try_variant_get(F.col("p")["customer_id"], "$", "string").alias("customer_id"), "month",
-        "incomplete", queried.alias("queried"),
-        F.when(retrieved, F.try_variant_get(F.col("p")["patient_id"], "$", "string"))
-        .alias("patient_id"),
-        F.when(queried, _typed(F.col("p")["cache_hit"], "BOOLEAN", "boolean")).alias("cache_hit"),
-        F.when(retrieved, _typed(F.col("p")["latency_ms"], "BIGINT|DECIMAL|DOUBLE", "double"))
+        "p.customer_id", "month", "incomplete", queried.alias("queried"),
+        F.when(retrieved, F.col("p.patient_id")).alias("patient_id"),
+        F.when(queried, _typed(F.col("p.cache_hit"), "BOOLEAN", "boolean")).alias("cache_hit"),
+        F.when(retrieved, _typed(F.col("p.latency_ms"), "BIGINT|DECIMAL|DOUBLE", "double"))
         .alias("latency_ms"))
     usage = rows.groupBy(*GROUP).agg(
         F.count("*").alias("n_events"), F.count_if("incomplete").alias("n_incomplete"),

@@ -77,7 +77,8 @@ def test_usage_takes_the_last_value_and_ignores_other_types(spark):
                                      "latency_ms": i + 1}), i) for i in range(20)]
     events += [
         events[0],  # sent twice
-        sent(read, '{"customer_id": "b", "customer_id": "a", "latency_ms": "900"}'),
+        sent(read, '{"customer_id": "b", "customer_id": "a", "latency_ms": "900", '
+                   '"other": {"k": 1, "k": 2}}'),
         sent("fhir_query_executed", '{"customer_id": "a", "cache_hit": true}'),
         sent("fhir_query_executed", '{"customer_id": "a", "cache_hit": "false"}'),
         sent("dashboard_viewed", '{"customer_id": null, "dashboard_type": "x", '
