@@ -3,9 +3,10 @@
 A document is a weighted set of five-word shingles. A shingle weighs its count in the document times
 the mean inverse document frequency of its words. Consistent weighted samples agree between two
 documents with about the probability of their weighted Jaccard similarity. Samples are banded into
-keys; within a key, a spanning tree over finer sketches picks which documents to compare, so a
-group of n documents yields n - 1 pairs. The exact weighted Jaccard similarity verifies every pair,
-and connected components of the verified links are the classes.
+keys; within a key, a spanning tree over finer sketches picks which documents to compare first, so a
+group of n documents yields n - 1 pairs. The exact weighted Jaccard similarity verifies every pair.
+Documents that share a key but are still in different classes are then all compared exactly, so no
+link between documents of one key is missing. Connected components of the links are the classes.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ FREQUENCY_BITS = 18
 SKETCH = 128
 #: Documents of one key are compared in parts of this size; the hubs of the parts meet afterwards.
 PART = 512
+#: Shingles that one document is compared with at a time.
+RUN_SHINGLES = 1 << 17
 SEED = 17
 
 
@@ -241,6 +244,96 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame, idf: np.ndarray, least
     return joined.mapInPandas(verify, "a long, b long")
 
 
+def block_links(ids: np.ndarray, values: list[str], roots: np.ndarray, bands: np.ndarray,
+                left: np.ndarray, right: np.ndarray, main: int, band: int, idf: np.ndarray,
+                least: float) -> list[tuple[int, int]]:
+    """Links that join different classes, from comparing each ``left`` document with each ``right``.
+
+    Skips pairs that links already connect, and those that share one of the first ``band`` keys,
+    since they meet there. Two documents outside class ``main`` meet in two blocks and are
+    compared in one.
+    """
+    found = [(weighted_shingles(values[run], idf), run) for run in runs(values)]
+    counts = np.concatenate([np.bincount(f[0], minlength=run.stop - run.start) for f, run in found])
+    weights = np.concatenate([f[2] for f, _ in found])
+    names = np.unique(np.concatenate([f[1] for f, _ in found]), return_inverse=True)[1]
+    ends = np.cumsum(counts)
+    starts = ends - counts
+    totals = np.bincount(np.repeat(np.arange(len(ids)), counts), weights, len(ids))
+    own, roots, links = np.zeros(len(names) + 1), roots.copy(), []
+    once = roots == main
+    for x in np.flatnonzero(left):
+        near = np.flatnonzero(
+            right & (roots != roots[x]) & (once | (ids > ids[x]))
+            & (np.minimum(totals, totals[x]) >= 0.999 * least * np.maximum(totals, totals[x]))
+            & ~(bands[:, :band] == bands[x, :band]).any(axis=1))
+        if not len(near):
+            continue
+        mine = slice(starts[x], ends[x])
+        own[names[mine]] = weights[mine]
+        # A bounded number of shingles at a time, whatever the length of the texts.
+        cuts = np.flatnonzero(np.diff(np.cumsum(counts[near]) // RUN_SHINGLES)) + 1
+        for some in np.split(near, cuts):
+            some = some[roots[some] != roots[x]]
+            sizes = counts[some]
+            at = np.arange(sizes.sum()) + np.repeat(starts[some] - np.cumsum(sizes) + sizes, sizes)
+            common = np.bincount(np.repeat(np.arange(len(some)), sizes),
+                                 np.minimum(own[names[at]], weights[at]), len(some))
+            for y in some[common >= least * (totals[x] + totals[some] - common)]:
+                if roots[y] != roots[x]:
+                    links.append((int(ids[x]), int(ids[y])))
+                    roots[roots == roots[y]] = roots[x]
+        own[names[mine]] = 0
+    return links
+
+
+def missing_links(documents: DataFrame, signed: DataFrame, roots: DataFrame, idf: np.ndarray,
+                  least: float) -> DataFrame:
+    """Links (a, b) between documents that share a band key but have different ``roots`` so far.
+
+    The documents outside a key's largest class meet all documents of the key, in blocks of about
+    PART documents a side. A key whose documents are all in one class costs nothing.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(idf)
+    keyed = signed.join(roots, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", F.coalesce("root", "doc_id").alias("root"),
+        F.posexplode("bands").alias("band", "key"))
+    split = keyed.groupBy("key", "root").count().groupBy("key").agg(
+        F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("classes"),
+        F.ceil(F.sum("count") / PART).alias("parts"),
+        F.ceil((F.sum("count") - F.max("count")) / PART).alias("outer_parts")).where("classes > 1")
+    part = F.pmod(F.xxhash64("doc_id"), "parts")
+    outer_part = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), "outer_parts")
+    outside = F.col("root") != F.col("main")
+
+    def block(i, j, left, right):
+        return F.struct(i.alias("i"), j.alias("j"), left.alias("left"), right.alias("right"))
+
+    zero = F.lit(0).cast("long")
+    as_right = F.transform(F.sequence(zero, F.col("outer_parts") - 1), lambda i: block(
+        i, part, outside & (i == outer_part), F.lit(True)))
+    as_left = F.transform(
+        F.filter(F.sequence(zero, F.col("parts") - 1), lambda j: outside & (j != part)),
+        lambda j: block(outer_part, j, F.lit(True), F.lit(False)))
+    members = keyed.join(split, "key").select(
+        "doc_id", "root", "band", "key", "main", F.inline(F.concat(as_right, as_left)))
+    blocks = (members.join(signed.select("doc_id", "bands"), "doc_id")
+              .join(texts(documents), "doc_id").groupBy("key", "band", "main", "i", "j")
+              .agg(F.collect_list(F.struct("doc_id", "text", "root", "bands", "left", "right"))
+                   .alias("m")).select("band", "main", *(
+                  F.col(f"m.{c}") for c in ("doc_id", "text", "root", "bands", "left", "right"))))
+
+    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            out = []
+            for r in rows.itertuples(index=False):
+                out += block_links(r.doc_id, list(r.text), r.root, np.stack(r.bands), r.left,
+                                   r.right, r.main, r.band, shared.value, least)
+            yield pd.DataFrame(out, columns=["a", "b"])
+
+    return blocks.mapInPandas(verify, "a long, b long")
+
+
 def near_duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """doc_id and class_id, the least doc_id of its class, for every document.
 
@@ -255,6 +348,10 @@ def near_duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> D
     one = checkpointed(one)
     links = similar_pairs(documents, candidate_pairs(one), idf, least)
     roots = components(links)
+    missing = checkpointed(missing_links(documents, one, roots, idf, least))
+    if missing.limit(1).count():
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+                           .union(missing))
     classes = (one.select("digest", "doc_id").join(roots, F.col("doc_id") == F.col("node"), "left")
                .select("digest", F.coalesce("root", "doc_id").alias("class_id")))
     worded = wordy.select("doc_id", "digest").join(classes, "digest").select("doc_id", "class_id")
