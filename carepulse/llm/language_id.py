@@ -27,13 +27,13 @@ RUN_CHARS = 1 << 18
 def trigram_buckets(values: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hash bucket of each trigram of the texts, and the number of trigrams of each text.
 
-    Texts are padded with a space on both sides, so a text of n characters has n trigrams.
+    Texts are padded with a space on both sides, so a text of n characters in lower case has
+    n trigrams.
     """
+    values = [v.lower() for v in values]  # this can change a text's length
     lengths = np.array([len(v) for v in values], np.int64)
     joined = " " + "  ".join(values) + " "
-    codes = np.frombuffer(joined.lower().encode("utf-32-le", "surrogatepass")
-                          if len(joined.lower()) == len(joined)
-                          else joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     mixed = (codes[:-2] * np.uint32(0x9E3779B1) ^ codes[1:-1] * np.uint32(0x85EBCA77)
              ^ codes[2:] * np.uint32(0xC2B2AE3D))
     mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
