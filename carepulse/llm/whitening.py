@@ -67,14 +67,16 @@ def _summed(rows: DataFrame, matrix: Callable[[pd.DataFrame], np.ndarray], shape
         total = np.zeros(shape, dtype)
         for batch in batches:
             total += matrix(batch)
-        yield pd.DataFrame({"line": np.arange(shape[0]), "sums": list(total)})
+        yield pd.DataFrame({"line": np.arange(shape[0]),
+                            "sums": pd.Series(list(total), dtype=object)})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for line, sums in zip(batch["line"], batch["sums"]):
                 total[line] = total.get(line, 0) + sums
-        yield pd.DataFrame({"line": list(total), "sums": list(total.values())})
+        if total:
+            yield pd.DataFrame({"line": list(total), "sums": list(total.values())})
 
     out = np.zeros(shape, dtype)
     for row in rows.mapInPandas(partial, schema).repartition("line").mapInPandas(
@@ -83,20 +85,22 @@ def _summed(rows: DataFrame, matrix: Callable[[pd.DataFrame], np.ndarray], shape
     return out
 
 
-def _deviations(x: np.ndarray, n: int, sums: np.ndarray) -> list[Decimal]:
-    """The squared distance of n * x from the sums, exactly, for each row of ``x``."""
+def _deviations(x: np.ndarray, n: int, sums: np.ndarray) -> list[Decimal | None]:
+    """The squared distance of n * x from the sums for each row of ``x``: exact, or None if it has
+    more than 38 digits."""
     if np.abs(x).max(initial=0) >= 1 << 24:
         x, sums = x.astype(object), sums.astype(object)
     total = sum(int(s) ** 2 for s in sums)
-    return [Decimal(n * n * int(square) - 2 * n * int(product) + total)
-            for square, product in zip((x * x).sum(axis=1), x @ sums)]
+    exact = (n * n * int(square) - 2 * n * int(product) + total
+             for square, product in zip((x * x).sum(axis=1), x @ sums))
+    return [Decimal(d) if d < 10**38 else None for d in exact]
 
 
 def whiten(vectors: DataFrame, components: int = COMPONENTS, weighted: bool = False) -> DataFrame:
     """Every row of ``vectors`` (vec_id, x) with its whitened vector.
 
     Returns vec_id, n (the total weight of the fit), deviation (the squared distance of n * x from
-    the sum of all fitted vectors, exact), whitened and explained (arrays with one entry per
+    the sum of all fitted vectors, exact; null beyond 38 digits), whitened and explained (arrays with one entry per
     component, by falling eigenvalue) and identity_error (the largest entry by which the covariance
     of the whitened vectors misses the identity). With ``weighted``, a vector is fitted as often as
     it occurs, otherwise once.
@@ -169,6 +173,6 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     found = whiten(quantised(read(spark, folder, "embeddings")))
     return found.select(
         "vec_id", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "own"), "n",
-        F.col("deviation").cast("long").alias("deviation"), "identity_error").select(
+        F.col("deviation").try_cast("long").alias("deviation"), "identity_error").select(
         "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "own.whitened",
         "own.explained", "identity_error")
