@@ -13,7 +13,7 @@ the counts turn that difference into a probability.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,7 @@ PASSAGE = 12
 #: One labelled document in so many is kept out of the counts, to calibrate the score.
 CALIBRATION = 8
 TOXIC_FROM = 0.7
-#: The model's table has this many places of 6 bytes, so it is broadcast whatever the corpus.
+#: The model has this many places of 10 bytes at most, so it is broadcast whatever the corpus.
 TABLE_BITS = 22
 #: Characters counted at once; each run sends its distinct sequences only.
 COUNT_CHARS = 1 << 22
@@ -42,12 +42,22 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Model:
-    """Log-likelihood differences by hash of a sequence, and the logistic map to a score."""
+    """Log-likelihood differences by hash of a sequence, and the logistic map to a score.
 
+    Only places in use are kept, so a small corpus makes a small model.
+    """
+
+    places: np.ndarray
     marks: np.ndarray
     differences: np.ndarray
-    intercept: float
-    slope: float
+    intercept: float = 0.0
+    slope: float = 0.0
+
+    def tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """Mark and difference of every place."""
+        marks, differences = np.zeros(1 << TABLE_BITS, np.uint16), np.zeros(1 << TABLE_BITS, "f4")
+        marks[self.places], differences[self.places] = self.marks, self.differences
+        return marks, differences
 
 
 def _codes(values: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -148,8 +158,8 @@ def _differences(grams: DataFrame) -> DataFrame:
     return seen.union(unseen)
 
 
-def _table(differences: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Marks and differences by place. Of sequences that share a place, the most frequent stays."""
+def _hashed(differences: DataFrame) -> Model:
+    """The differences by place. Of sequences that share a place, the most frequent stays."""
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for width in (ORDER, ORDER - 1):
@@ -168,14 +178,13 @@ def _table(differences: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     rows = differences.mapInPandas(place, "place int, mark int, difference float, n long")
     best = rows.groupBy("place").agg(F.max(F.struct("n", "mark", "difference")).alias("best"))
     found = best.select("place", "best.mark", "best.difference").toArrow()
-    marks, values = np.zeros(1 << TABLE_BITS, np.uint16), np.zeros(1 << TABLE_BITS, np.float32)
-    places = found["place"].to_numpy()
-    marks[places], values[places] = found["mark"].to_numpy(), found["difference"].to_numpy()
-    return marks, values
+    return Model(found["place"].to_numpy(), found["mark"].to_numpy().astype(np.uint16),
+                 found["difference"].to_numpy())
 
 
-def passage_differences(values: list[str], marks: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The largest mean difference over the passages of each text."""
+def passage_differences(values: list[str], marks: np.ndarray, differences: np.ndarray
+                        ) -> np.ndarray:
+    """The largest mean difference over the passages of each text, by a model's tables."""
     out = np.zeros(len(values))
     for part in runs(values):
         codes, starts = _codes(values[part])
@@ -184,7 +193,7 @@ def passage_differences(values: list[str], marks: np.ndarray, table: np.ndarray)
             hashes = _hashes(codes, width)
             places = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
             hit = marks[places] == (hashes & np.uint64(0xFFFF)).astype(np.uint16)
-            found = np.where(hit, table[places], found)
+            found = np.where(hit, differences[places], found)
         found[~_inside(codes, starts)] = 0
         sums = np.cumsum(np.concatenate([np.zeros(1), found, np.zeros(PASSAGE)]))
         means = (sums[PASSAGE:] - sums[:-PASSAGE]) / PASSAGE
@@ -221,19 +230,21 @@ def train(documents: DataFrame, labels: DataFrame) -> Model:
     labelled = texts(documents).join(marked, F.col("doc_id") == F.col("_id"))
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION)) == 0
     grams = checkpointed(_sequence_counts(labelled.where(~aside).select("text", "toxic")))
-    marks, table = _table(_differences(grams))
-    shared = documents.sparkSession.sparkContext.broadcast((marks, table))
+    model = _hashed(_differences(grams))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tables = shared.value.tables()
         for rows in batches:
-            x = passage_differences(rows["text"].tolist(), *shared.value)
+            x = passage_differences(rows["text"].tolist(), *tables)
             yield pd.DataFrame({"x": np.round(x, 2), "toxic": rows["toxic"]})
 
     found = (labelled.where(aside).select("text", "toxic")
              .mapInPandas(measure, "x double, toxic long").groupBy("x")
              .agg(F.sum("toxic").alias("positive"), F.count("*").alias("total")).toPandas())
-    return Model(marks, table, *_fit_logistic(found["x"].to_numpy(float), found["positive"]
-                                              .to_numpy(float), found["total"].to_numpy(float)))
+    shared.destroy()
+    curve = _fit_logistic(*(found[c].to_numpy(float) for c in ("x", "positive", "total")))
+    return replace(model, intercept=curve[0], slope=curve[1])
 
 
 def score(documents: DataFrame, model: Model, threshold: float = TOXIC_FROM) -> DataFrame:
@@ -244,9 +255,9 @@ def score(documents: DataFrame, model: Model, threshold: float = TOXIC_FROM) ->
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = shared.value
+        own, tables = shared.value, shared.value.tables()
         for rows in batches:
-            x = passage_differences(rows["text"].tolist(), own.marks, own.differences)
+            x = passage_differences(rows["text"].tolist(), *tables)
             value = 1 / (1 + np.exp(-np.clip(own.intercept + own.slope * x, -700, 700)))
             yield pd.DataFrame({"doc_id": rows["doc_id"], "score": value,
                                 "predicted": (value >= threshold).astype(np.int32)})

@@ -53,8 +53,8 @@ def test_unseen_documents_are_told_apart(spark, model):
 def test_scores_do_not_depend_on_neighbours(model):
     rng = random.Random(3)
     values = [" ".join(prose(rng, rng.randint(0, 40))) for _ in range(200)] + ["", "x", "zorgwita"]
-    together = toxicity.passage_differences(values, model.marks, model.differences)
-    alone = [toxicity.passage_differences([v], model.marks, model.differences)[0] for v in values]
+    together = toxicity.passage_differences(values, *model.tables())
+    alone = [toxicity.passage_differences([v], *model.tables())[0] for v in values]
     assert np.allclose(together, alone, atol=1e-4)
 
 
