@@ -14,6 +14,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,10 @@ from carepulse.llm.word_hashes import mix
 LENGTH = 50
 ANCHOR = LENGTH // 2
 SIDE = LENGTH - ANCHOR
-#: Documents of a block, which is scanned together, and of the bucket count.
-BLOCK_DOCUMENTS = 1000
+#: Bytes of text in a block on average; a block is scanned together.
+BLOCK_BYTES = 1 << 20
+#: Neighbourhoods are cut from the text in runs of so many.
+RUN_ROWS = 1 << 14
 RUN_BYTES = 1 << 17
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = {w: np.uint64(pow(int(_BASE), w, 1 << 64)) for w in (1, 2, 4, 8, 16)}
@@ -96,10 +99,13 @@ class Block:
         left = np.minimum(at - begin, SIDE)
         right = np.minimum(self.ends[owner] - at - ANCHOR, SIDE)
         table = np.zeros((len(at), 80), np.uint8)
-        offset = np.arange(-SIDE, ANCHOR + SIDE)
-        inside = (offset >= -left[:, None]) & (offset < (ANCHOR + right)[:, None])
-        table[:, 5:] = self.raw[np.clip(at[:, None] + offset, 0, len(self.raw) - 1)] * inside
         table[:, 0], table[:, 1] = left, right
+        edge, offset = np.zeros(SIDE, np.uint8), np.arange(-SIDE, ANCHOR + SIDE, dtype=np.int8)
+        around = sliding_window_view(np.concatenate([edge, self.raw, edge]), len(offset))
+        for run in (slice(i, i + RUN_ROWS) for i in range(0, len(at), RUN_ROWS)):
+            inside = ((offset >= -left[run, None].astype(np.int8))
+                      & (offset < ANCHOR + right[run, None].astype(np.int8)))
+            table[run, 5:] = around[at[run]] * inside
         _, first, which = np.unique(row_hashes(table), return_index=True, return_inverse=True)
         return table, first, which
 
@@ -174,7 +180,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     doc_id. Null texts count as empty; a null doc_id counts as smaller than all others. Rows that
     repeat a doc_id remove nothing from each other.
     """
-    blocks = max(1, documents.count() // BLOCK_DOCUMENTS)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, size // BLOCK_BYTES)
     buckets = max(8, blocks // 2)
     rows = documents.select(
         F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"),
