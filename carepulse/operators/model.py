@@ -1,4 +1,4 @@
-"""The gap-closure model on Spark ML: features, split, preprocessing, boosted trees, calibration.
+"""The gap-closure model: features, split, preprocessing, boosted trees, calibration.
 
 The model predicts the probability that an open care gap closes within 30
 days. Rows stay on the executors; only fitted models, per-feature statistics
@@ -8,16 +8,17 @@ and category lists reach the driver.
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carepulse.operators.boosting import BoostedTrees, GBTSettings, fit_together
 from carepulse.operators.evaluation import latest_labels
 
 KEYS = ("patient_id", "condition_type")
@@ -28,6 +29,11 @@ CATEGORICAL_FEATURES = (("gender", "gender_onehot"), ("condition_type", "conditi
                         ("urban_rural_classification", "urban_rural_onehot"))
 LABEL = "gap_closed_30d"
 MIN_DAYS_SINCE_OBS = 30
+#: Held-out probabilities are rounded to so many places before the step map is fitted.
+CALIBRATION_PLACES = 4
+MEMBER_SCHEMA = ("member int, start double, features array<array<int>>, thresholds "
+                 "array<array<double>>, values array<array<double>>, bounds array<double>, "
+                 "predictions array<double>")
 #: A categorical feature with more distinct values than this is an error.
 MAX_CATEGORIES = 200
 
@@ -37,23 +43,6 @@ TRAINING_COLUMNS = ("patient_id", "condition_type", "age", "n_chronic_conditions
                     "gender", "urban_rural_classification", LABEL)
 
 
-@dataclass(frozen=True)
-class GBTSettings:
-    """Boosted-tree settings of the gap-closure model."""
-    max_iter: int = 300
-    max_depth: int = 4
-    step_size: float = 0.05
-    subsampling_rate: float = 0.8
-    min_instances_per_node: int = 20
-    seed: int = 42
-
-    def estimator(self) -> GBTClassifier:
-        return GBTClassifier(featuresCol="features", labelCol=LABEL, maxIter=self.max_iter,
-                             maxDepth=self.max_depth, stepSize=self.step_size,
-                             subsamplingRate=self.subsampling_rate,
-                             minInstancesPerNode=self.min_instances_per_node, seed=self.seed)
-
-
 def scoring_rows(gaps: DataFrame, encounter_summary: DataFrame) -> DataFrame:
     """Care gaps old enough to score (at least 30 days since the last result), as features.
 
@@ -185,10 +174,9 @@ class Preprocessor:
         return cols
 
     def features(self, df: DataFrame) -> DataFrame:
-        """Add the model's feature vector; a NULL numeric value is imputed at the mean (0)."""
+        """Add the model's features, an array; a NULL numeric value is imputed at the mean (0)."""
         z = [F.coalesce(c, F.lit(0.0)) for c in self.scaled(df)]
-        vec = F.concat(F.array(*z), *self.encoded())
-        return df.withColumn("features", array_to_vector(vec))
+        return df.withColumn("features", F.concat(F.array(*z), *self.encoded()))
 
     def to_json(self) -> str:
         return json.dumps({"means": self.means, "stds": self.stds, "categories": self.categories})
@@ -216,51 +204,80 @@ def sized(df: DataFrame, keys=KEYS) -> DataFrame:
         *keys)
 
 
-def positive_probability(model: GBTClassificationModel, df: DataFrame, out: str) -> DataFrame:
+def positive_probability(model: BoostedTrees, df: DataFrame, out: str) -> DataFrame:
     """Add ``out``: the model's probability of label 1."""
-    scored = model.transform(df).withColumn("_p1", vector_to_array("probability")[1])
-    return scored.drop("rawPrediction", "probability", "prediction").withColumnRenamed(
-        "_p1", out)
+    return _with_probability(model.probabilities, df, out)
+
+
+def _with_probability(score: Callable[[np.ndarray], np.ndarray], df: DataFrame, out: str
+                      ) -> DataFrame:
+    """``df`` with its ``features`` replaced by what ``score`` makes of them."""
+    @F.pandas_udf("double")
+    def probability(features: pd.Series) -> pd.Series:
+        return pd.Series(score(np.stack(features.to_numpy())) if len(features) else [], dtype=float)
+
+    return df.withColumn(out, probability("features")).drop("features")
+
+
+def _fitting_rows(train: DataFrame, pre: Preprocessor, number: int, settings: GBTSettings,
+                  fold: Column) -> DataFrame:
+    return sized(pre.features(train).withColumn("fold", fold)).select(
+        F.lit(number).alias("set"), F.col("fold").cast("int").alias("fold"), "features",
+        F.col(LABEL).cast("int").alias("label"),
+        F.xxhash64(F.lit(settings.seed), *KEYS).alias("hash"))
 
 
 def fit_gbt(train: DataFrame, settings: GBTSettings = GBTSettings()
-            ) -> tuple[Preprocessor, GBTClassificationModel]:
+            ) -> tuple[Preprocessor, BoostedTrees]:
     pre = Preprocessor.fit(train)
-    data = sized(pre.features(train)).select("features", LABEL).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = settings.estimator().fit(data)
-    finally:
-        data.unpersist()
-    return pre, model
+    rows = _fitting_rows(train, pre, 0, settings, F.lit(-1))
+    return pre, fit_together(rows, 1, settings)[0][0]
+
+
+@dataclass
+class StepMap:
+    """A non-decreasing step function: ``predictions[i]`` holds from ``bounds[i]`` on."""
+    bounds: np.ndarray
+    predictions: np.ndarray
+
+    @staticmethod
+    def fit(bounds: np.ndarray, ones: np.ndarray, rows: np.ndarray) -> "StepMap":
+        """Isotonic regression: neighbours in the wrong order are pooled until none is left."""
+        pools: list[list[float]] = []
+        for pool in zip(bounds.tolist(), ones.tolist(), rows.tolist()):
+            pools.append(list(pool))
+            while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
+                _, more, n = pools.pop()
+                pools[-1][1] += more
+                pools[-1][2] += n
+        return StepMap(np.array([p[0] for p in pools]), np.array([p[1] / p[2] for p in pools]))
+
+    def __call__(self, p: np.ndarray) -> np.ndarray:
+        return self.predictions[np.maximum(np.searchsorted(self.bounds, p, side="right") - 1, 0)]
 
 
 @dataclass
 class CalibratedModel:
-    """Boosted models, each with an isotonic map fitted on its held-out fold; predictions averaged."""
+    """Boosted models, each with a step map fitted on its held-out fold; predictions averaged."""
     pre: Preprocessor
-    members: list[tuple[GBTClassificationModel, IsotonicRegressionModel]]
+    members: list[tuple[BoostedTrees, StepMap]]
 
     def predict(self, df: DataFrame, out: str = "probability") -> DataFrame:
         """Add ``out``: the mean over members of the calibrated member probability."""
-        scored = self.pre.features(df)
-        parts = []
-        for i, (gbt, iso) in enumerate(self.members):
-            scored = positive_probability(gbt, scored, "_raw_p")
-            scored = iso.setFeaturesCol("_raw_p").setPredictionCol(f"_c{i}").transform(
-                scored).drop("_raw_p")
-            parts.append(F.col(f"_c{i}"))
-        mean = sum(parts[1:], parts[0]) / F.lit(float(len(parts)))
-        clipped = F.least(F.greatest(mean, F.lit(0.0)), F.lit(1.0))
-        return scored.withColumn(out, clipped).drop(
-            "features", *[f"_c{i}" for i in range(len(parts))])
+        members = self.members
+
+        def mean(x: np.ndarray) -> np.ndarray:
+            return sum(steps(trees.probabilities(x)) for trees, steps in members) / len(members)
+
+        return _with_probability(mean, self.pre.features(df), out)
 
     def save(self, path: str) -> None:
         """Write the members, then the metadata; a model is complete once ``meta`` exists."""
         spark = SparkSession.getActiveSession()
-        for i, (gbt, iso) in enumerate(self.members):
-            gbt.write().overwrite().save(f"{path}/member_{i}/gbt")
-            iso.write().overwrite().save(f"{path}/member_{i}/isotonic")
+        rows = [(i, t.start, t.features.tolist(), t.thresholds.tolist(), t.values.tolist(),
+                 m.bounds.tolist(), m.predictions.tolist()) for i, (t, m) in enumerate(self.members)]
+        spark.createDataFrame(rows, MEMBER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{path}/members")
         spark.createDataFrame([(self.pre.to_json(), len(self.members))],
                               "preprocessor string, n_members int").coalesce(1).write.mode(
             "overwrite").json(f"{path}/meta")
@@ -268,41 +285,61 @@ class CalibratedModel:
     @staticmethod
     def load(spark: SparkSession, path: str) -> "CalibratedModel":
         meta = spark.read.json(f"{path}/meta").first()
-        pre = Preprocessor.from_json(meta["preprocessor"])
-        members = [(GBTClassificationModel.load(f"{path}/member_{i}/gbt"),
-                    IsotonicRegressionModel.load(f"{path}/member_{i}/isotonic"))
-                   for i in range(int(meta["n_members"]))]
-        return CalibratedModel(pre, members)
-
-
-def _fit_member(base: DataFrame, fold: int, settings: GBTSettings):
-    rest = base.where(F.col("fold") != fold)
-    held = base.where(F.col("fold") == fold)
-    gbt = settings.estimator().fit(rest)
-    held_p = positive_probability(gbt, held, "_raw_p")
-    iso = IsotonicRegression(isotonic=True, featuresCol="_raw_p", labelCol=LABEL,
-                             predictionCol="_calibrated").fit(
-        held_p.withColumn(LABEL, F.col(LABEL).cast("double")))
-    return gbt, iso
-
-
-def fit_calibrated(train: DataFrame, folds: int = 5, settings: GBTSettings = GBTSettings(),
-                   seed: int = 42, parallelism: int = 5) -> CalibratedModel:
-    """Fit one boosted model per fold on the other folds, and an isotonic map on the fold.
-
-    Features are scaled and encoded with statistics of the whole training
-    part. The members are independent Spark ML fits, so they are submitted
-    concurrently and share the cluster.
+        rows = spark.read.schema(MEMBER_SCHEMA).parquet(f"{path}/members").orderBy("member").collect()
+        members = [(BoostedTrees(r["start"], np.array(r["features"]), np.array(r["thresholds"]),
+                                 np.array(r["values"])),
+                    StepMap(np.array(r["bounds"]), np.array(r["predictions"]))) for r in rows]
+        return CalibratedModel(Preprocessor.from_json(meta["preprocessor"]), members)
+
+
+def _held_out_counts(rows: DataFrame, fitted: list[list[BoostedTrees]]) -> pd.DataFrame:
+    """Rows and labels of 1 by set, fold and the probability of the model that left the fold out."""
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (number, fold), own in batch.groupby(["set", "fold"]):
+                p = fitted[number][fold].probabilities(np.stack(own["features"].to_numpy()))
+                yield pd.DataFrame({"set": number, "fold": fold, "p": np.round(p, CALIBRATION_PLACES),
+                                    "label": own["label"].to_numpy()})
+
+    return (rows.mapInPandas(score, "set int, fold int, p double, label int")
+            .groupBy("set", "fold", "p").agg(F.sum("label").alias("ones"), F.count("*").alias("n"))
+            .toPandas().sort_values(["set", "fold", "p"]))
+
+
+def fit_calibrated_sets(trains: list[DataFrame], folds: int = 5,
+                        settings: GBTSettings = GBTSettings(), seed: int = 42
+                        ) -> list[CalibratedModel]:
+    """A calibrated model for each training set, all fitted together.
+
+    Each has one boosted model per fold, fitted on the other folds, and a step map fitted on the
+    fold itself. Features are scaled and encoded with statistics of the whole set.
     """
-    pre = Preprocessor.fit(train)
-    base = sized(pre.features(stratified_folds(train, folds, seed))).select(
-        "features", LABEL, "fold").persist(StorageLevel.MEMORY_AND_DISK)
+    pres = [Preprocessor.fit(train) for train in trains]
+    parts = [_fitting_rows(stratified_folds(train, folds, seed), pre, i, settings, F.col("fold"))
+             for i, (train, pre) in enumerate(zip(trains, pres))]
+    rows = reduce(DataFrame.union, parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
-            members = list(pool.map(lambda f: _fit_member(base, f, settings), range(folds)))
+        fitted = fit_together(rows, folds, settings)
+        counts = _held_out_counts(rows, fitted)
     finally:
-        base.unpersist()
-    return CalibratedModel(pre, members)
+        rows.unpersist()
+    models = []
+    for i, (pre, members) in enumerate(zip(pres, fitted)):
+        own = counts[counts["set"] == i]
+        maps = []
+        for fold in range(folds):
+            held = own[own["fold"] == fold]
+            # A set of fewer rows than folds calibrates an empty fold by all of its rows.
+            held = held if len(held) else own.assign(p=0.0).groupby("p", as_index=False).sum()
+            maps.append(StepMap.fit(*(held[c].to_numpy(float) for c in ("p", "ones", "n"))))
+        models.append(CalibratedModel(pre, list(zip(members, maps))))
+    return models
+
+
+def fit_calibrated(train: DataFrame, folds: int = 5, settings: GBTSettings = GBTSettings(),
+                   seed: int = 42) -> CalibratedModel:
+    """The calibrated model of one training set."""
+    return fit_calibrated_sets([train], folds, settings, seed)[0]
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:

@@ -20,40 +20,39 @@ METRIC_COLUMNS = ("n_train", "n_test", "prevalence", "roc_auc", "average_precisi
                   "f1_at_threshold", "cv_auc_mean", "cv_auc_std")
 
 
+def outer_folds(train: DataFrame, folds: int, seed: int) -> DataFrame:
+    """The training part with its cross-validation fold in ``_outer``."""
+    return M.stratified_folds(train, folds, seed + 100).withColumnRenamed("fold", "_outer")
+
+
+def held_out_aucs(base: DataFrame, models: list[M.CalibratedModel]) -> DataFrame:
+    """One summary row of the ROC-AUC of each model on the outer fold that it was fitted without."""
+    def one(fold: int) -> float | None:
+        held = base.where(F.col("_outer") == fold).drop("_outer")
+        scored = models[fold].predict(held).withColumnRenamed(M.LABEL, "label")
+        return ev.roc_auc(scored, score="probability", places=12).first()["roc_auc"]
+
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        values = [a for a in pool.map(one, range(len(models))) if a is not None]
+    mean = sum(values) / len(values) if values else None
+    std = math.sqrt(sum((a - mean) ** 2 for a in values) / len(values)) if values else None
+    row = (len(models), mean, std, min(values, default=None), max(values, default=None))
+    return base.sparkSession.createDataFrame(
+        [row], "n_folds int, auc_mean double, auc_std double, auc_min double, auc_max double")
+
+
 def cross_validate_auc(train: DataFrame, folds: int = 5, settings: M.GBTSettings = M.GBTSettings(),
-                       seed: int = 42, parallelism: int | None = None) -> DataFrame:
+                       seed: int = 42) -> DataFrame:
     """Stratified k-fold ROC-AUC of the whole calibrated procedure; one summary row.
 
-    The outer folds are independent, so they are submitted concurrently
-    (``parallelism``, default all folds), each fitting its calibration
-    members concurrently in turn. Tree fitting runs many small jobs one
-    after another, so on training sets of modest size the fits would
-    otherwise leave most of the cluster idle. Each fit keeps only its
-    trees on the driver.
+    The models of all folds grow together, tree by tree.
     """
-    parallelism = folds if parallelism is None else parallelism
-    spark = train.sparkSession
-    base = M.stratified_folds(train, folds, seed + 100).withColumnRenamed(
-        "fold", "_outer").persist(StorageLevel.MEMORY_AND_DISK)
+    base = outer_folds(train, folds, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        def one(fold: int) -> float | None:
-            fit_part = base.where(F.col("_outer") != fold).drop("_outer")
-            held = base.where(F.col("_outer") == fold).drop("_outer")
-            model = M.fit_calibrated(fit_part, folds, settings, seed)
-            scored = model.predict(held).withColumnRenamed(M.LABEL, "label")
-            row = ev.roc_auc(scored, score="probability", places=12).first()
-            return row["roc_auc"]
-
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
-            aucs = list(pool.map(one, range(folds)))
+        parts = [base.where(F.col("_outer") != f).drop("_outer") for f in range(folds)]
+        return held_out_aucs(base, M.fit_calibrated_sets(parts, folds, settings, seed))
     finally:
         base.unpersist()
-    values = [a for a in aucs if a is not None]
-    mean = sum(values) / len(values) if values else None
-    std = math.sqrt(sum((a - mean) ** 2 for a in values) / len(values)) if values else None
-    row = (folds, mean, std, min(values) if values else None, max(values) if values else None)
-    return spark.createDataFrame([row], "n_folds int, auc_mean double, auc_std double, "
-                                        "auc_min double, auc_max double")
 
 
 def evaluate(scored: DataFrame, threshold: float, places: int = 4) -> dict:
@@ -79,15 +78,14 @@ def train_gap_model(training: DataFrame, model_path: str, metrics_path: str,
         train = split.where(~F.col("is_test")).drop("is_test")
         test = split.where(F.col("is_test")).drop("is_test")
         n_train = train.count()
-        # Cross-validation does not depend on the final model: fit both at once.
-        with ThreadPoolExecutor(max_workers=1) as pool:
-            cv_future = pool.submit(lambda: cross_validate_auc(train, folds, settings,
-                                                               seed).first())
-            model = M.fit_calibrated(train, folds, settings, seed)
-            model.save(model_path)
-            scored = model.predict(test).withColumnRenamed(M.LABEL, "label")
-            metrics = evaluate(scored, threshold)
-            cv = cv_future.result()
+        # The final model and those of the cross-validation are fitted in the same passes.
+        base = outer_folds(train, folds, seed).persist(StorageLevel.MEMORY_AND_DISK)
+        parts = [base.where(F.col("_outer") != f).drop("_outer") for f in range(folds)]
+        model, *others = M.fit_calibrated_sets([train, *parts], folds, settings, seed)
+        model.save(model_path)
+        metrics = evaluate(model.predict(test).withColumnRenamed(M.LABEL, "label"), threshold)
+        cv = held_out_aucs(base, others).first()
+        base.unpersist()
     finally:
         split.unpersist()
     metrics.update({

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from carepulse.operators import model as M
@@ -84,6 +85,34 @@ def test_refit_with_the_same_seed_gives_the_same_probabilities(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
+def test_both_ways_of_growing_trees_agree_and_leave_the_fold_out(spark, monkeypatch):
+    from carepulse.operators import boosting
+    rng = random.Random(2)
+    rows = []
+    for i in range(600):
+        x, number = [float(rng.randint(0, 9)), rng.random(), 1.0], i % 2
+        rows.append((number, i % 3, x, int((x[0] > 4) == (number == 0)), rng.getrandbits(62)))
+    data = spark.createDataFrame(rows, "set int, fold int, features array<double>, label int, "
+                                       "hash long").repartition(3, "hash")
+    settings = boosting.GBTSettings(max_iter=6, max_depth=2, min_instances_per_node=5, step_size=0.5)
+    small = boosting.fit_together(data, 3, settings)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 10)
+    monkeypatch.setattr(boosting, "CHECKPOINT_TREES", 2)
+    large = boosting.fit_together(data, 3, settings)
+    x = np.array([r[2] for r in rows])
+    for number in range(2):
+        for fold in range(3):
+            p = small[number][fold].probabilities(x)
+            assert np.allclose(p, large[number][fold].probabilities(x))
+            assert (((p > 0.5) == (x[:, 0] > 4)) == (number == 0)).mean() > 0.99
+    # Other labels in a fold change all models but the one that leaves it out.
+    changed = data.withColumn("label", F.when(F.col("fold") == 1, 1 - F.col("label"))
+                              .otherwise(F.col("label")))
+    again = boosting.fit_together(changed, 3, settings)
+    same = [np.allclose(large[0][f].probabilities(x), again[0][f].probabilities(x)) for f in range(3)]
+    assert same == [False, True, False]
+
+
 def test_boosted_model_beats_chance_on_held_out_rows(spark, data_dir):
     from carepulse.operators.evaluation import roc_auc
     from carepulse.plans import jobs
