@@ -11,11 +11,14 @@ import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+from pyspark.sql import Column
+
 
 @dataclass(frozen=True)
 class Params:
-    # Analysis date: windows and "days since" are measured against it.
-    as_of: dt.date = dt.date(2026, 7, 1)
+    # Analysis date: windows and "days since" are measured against it. A column gives every
+    # patient a date of their own.
+    as_of: dt.date | Column = dt.date(2026, 7, 1)
     # Build timestamp stamped on mart rows and on ingested rows.
     run_ts: dt.datetime = dt.datetime(2026, 7, 1, 6, 0, 0)
     # A measure is overdue when its last result is at least this many days old.

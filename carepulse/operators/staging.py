@@ -19,9 +19,9 @@ from carepulse.functions import (
 from carepulse.operators.latest import ingest_order, latest_per_key
 
 
-def age_years(birth_date: Column, as_of: dt.date) -> Column:
+def age_years(birth_date: Column, as_of: dt.date | Column) -> Column:
     """Calendar-year difference between ``as_of`` and the birth date, ignoring the birthday."""
-    return (F.lit(as_of.year) - F.year(birth_date)).cast("bigint")
+    return (F.year(F.lit(as_of)) - F.year(birth_date)).cast("bigint")
 
 
 def urban_rural(postal_code: Column) -> Column:

@@ -23,7 +23,7 @@ from carepulse.operators import model as model_ops
 from carepulse.operators import quality
 from carepulse.operators import scores as score_ops
 from carepulse.plans import ingest as ingest_jobs
-from carepulse.plans import training
+from carepulse.plans import point_in_time, spine_refresh, training
 from carepulse.sources import bundles as bundle_ops
 from carepulse.sources import flatten as flatten_ops
 from carepulse.sources.tables import ensure_checkpoint_dir, run_dir
@@ -138,6 +138,12 @@ def patient_spine(spark: SparkSession, location: str, params: Params = DEFAULT)
     return spine
 
 
+def refresh_patient_spine(spark: SparkSession, location: str, params: Params = DEFAULT
+                          ) -> DataFrame:
+    """The spine brought up to date after the latest load, and what changed for each patient."""
+    return spine_refresh.refresh_patient_spine(spark, location, model_store(spark, location), params)
+
+
 def patient_spine_deduped(spark: SparkSession, location: str, params: Params = DEFAULT
                           ) -> DataFrame:
     return _models(spark, location, params).patient_spine_deduped
@@ -502,6 +508,12 @@ def training_set(spark: SparkSession, location: str, params: Params = DEFAULT) -
     return _training_set(spark, location, params)
 
 
+def point_in_time_training_set(spark: SparkSession, location: str, params: Params = DEFAULT
+                               ) -> DataFrame:
+    """The training set with features from when the prediction was due, not from today."""
+    return point_in_time.point_in_time_training_set(spark, location, params)
+
+
 def stratified_split(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
     split = model_ops.stratified_split(_training_set(spark, location, params), 0.2, params.seed)
     return split.select("patient_id", "condition_type", "gap_closed_30d", "is_test")
