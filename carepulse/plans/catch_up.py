@@ -61,7 +61,8 @@ def run_day(spark: SparkSession, location: str, root: str, day: dt.date,
     bundles = read_table(spark, location, "fhir_bundles").where(received <= F.lit(day))
     if earlier:
         bundles = bundles.where(received > F.lit(max(earlier)))
-    status = ingest.ingest_bundles(bundles, midnight, f"{folder}/raw", f"{folder}/quarantine")
+    status = ingest.ingest_bundles(bundles, midnight, f"{folder}/raw", f"{folder}/quarantine",
+                                   f"{folder}/status")
     loaded = status.agg(F.count_if(F.col("status") == "loaded").alias("loaded"),
                         F.count_if(F.col("status") == "rejected").alias("rejected")).first()
 

@@ -23,15 +23,13 @@ INGEST_COLUMNS = ("bundle_id", "patient_id", "received_at", "status", "n_patient
                   "n_condition", "n_observation", "n_encounter", "n_medication_request")
 
 
-def ingest_status(bundles: DataFrame) -> DataFrame:
-    """One row per input bundle row: loaded or rejected, and its resources by type."""
-    readable, counts = B.readable_with_type_counts(F.col("bundle"))
-    names = ("n_patient", "n_condition", "n_observation", "n_encounter", "n_medication_request")
-    return bundles.select(
+def ingest_status(opened: DataFrame) -> DataFrame:
+    """One row per parsed bundle row: loaded or rejected, and its resources by type."""
+    counts = B.type_counts(F.col("entries"))
+    return opened.select(
         "bundle_id", "patient_id", "received_at",
-        F.when(readable, "loaded").otherwise("rejected").alias("status"),
-        *[F.when(readable, c).otherwise(F.lit(0).cast("bigint")).alias(n)
-          for c, n in zip(counts, names)])
+        F.when(F.col("entries").isNotNull(), "loaded").otherwise("rejected").alias("status"),
+        *[c.alias(n) for c, n in zip(counts, INGEST_COLUMNS[4:])])
 
 
 def flatten_all(resources: DataFrame, run_ts: dt.datetime,
@@ -65,23 +63,25 @@ def append_raw(rows: dict[str, DataFrame], raw_root: str, mode: str = "append",
     return written
 
 
-def ingest_bundles(bundles: DataFrame, run_ts: dt.datetime, raw_root: str,
-                   quarantine_path: str, mode: str = "append", batch: str | None = None
-                   ) -> DataFrame:
+def ingest_bundles(bundles: DataFrame, run_ts: dt.datetime, raw_root: str, quarantine_path: str,
+                   status_path: str, mode: str = "append", batch: str | None = None) -> DataFrame:
     """Load landed bundles into the raw tables and quarantine unreadable ones.
 
-    Returns the per-bundle status rows. ``mode`` is ``append`` for the daily
+    Each bundle is parsed once; the raw rows, the quarantine and the status rows all come from that.
+    The status rows are written last and returned. ``mode`` is ``append`` for the daily
     load; the streaming load uses ``overwrite`` on a per-batch folder
     ``batch`` inside each raw table.
     """
-    _, rejected = B.split_bad_bundles(bundles)
-    rejected.write.mode(mode).parquet(quarantine_path)
-    resources = B.explode_bundles(bundles).persist(StorageLevel.MEMORY_AND_DISK)
+    opened = B.open_bundles(bundles).persist(StorageLevel.MEMORY_AND_DISK)
+    resources = B.explode_entries(opened).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        opened.where("entries IS NULL").drop("entries").write.mode(mode).parquet(quarantine_path)
         append_raw(flatten_all(resources, run_ts), raw_root, mode, batch)
+        ingest_status(opened).write.mode(mode).parquet(status_path)
     finally:
         resources.unpersist()
-    return ingest_status(bundles)
+        opened.unpersist()
+    return bundles.sparkSession.read.parquet(status_path)
 
 
 def ingest_requested_patients(bundles: DataFrame, patient_list: DataFrame,
@@ -92,14 +92,16 @@ def ingest_requested_patients(bundles: DataFrame, patient_list: DataFrame,
     """Load only the requested patients' resources of chosen types and dates.
 
     One row per resource type with at least one matching resource: how many
-    matched and how many rows were appended (0 on a dry run).
+    matched and how many rows were appended (0 on a dry run, which writes nothing).
     """
     types = tuple(types)
-    _, rejected = B.split_bad_bundles(bundles)
-    rejected.write.mode("append").parquet(quarantine_path)
-    scoped = B.scope_resources(B.explode_bundles(bundles, types), patient_list, types,
+    opened = B.open_bundles(bundles).persist(StorageLevel.MEMORY_AND_DISK)
+    scoped = B.scope_resources(B.explode_entries(opened, types), patient_list, types,
                                date_from, date_to).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if not dry_run:
+            opened.where("entries IS NULL").drop("entries").write.mode("append").parquet(
+                quarantine_path)
         counts = {r["resource_type"]: r["n"] for r in
                   scoped.groupBy("resource_type").agg(F.count(F.lit(1)).alias("n")).collect()}
         present = [t for t in types if counts.get(t)]
@@ -109,6 +111,7 @@ def ingest_requested_patients(bundles: DataFrame, patient_list: DataFrame,
             appended = {t: written[FLATTENERS[t][0]] for t in present}
     finally:
         scoped.unpersist()
+        opened.unpersist()
     spark = bundles.sparkSession
     rows = [(t, int(counts[t]), int(appended[t])) for t in present]
     return spark.createDataFrame(rows, "resource_type string, n_resources bigint, appended bigint")

@@ -318,10 +318,8 @@ def export_resources_json(spark: SparkSession, location: str) -> DataFrame:
 
 def ingest_bundles(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
     root = run_dir(spark, "ingest")
-    status = ingest_jobs.ingest_bundles(_bundles(spark, location), params.run_ts,
-                                        f"{root}/raw", f"{root}/quarantine")
-    status.write.parquet(f"{root}/status")
-    return spark.read.parquet(f"{root}/status")
+    return ingest_jobs.ingest_bundles(_bundles(spark, location), params.run_ts, f"{root}/raw",
+                                      f"{root}/quarantine", f"{root}/status")
 
 
 def ingest_bundles_stream(spark: SparkSession, location: str, params: Params = DEFAULT

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from carepulse import rules
 from carepulse.functions import clean, parse_date, strip_patient_prefix
 
+#: Key of an object that is set behind each bundle, to see that the bundle ends where its object does.
+END = "carepulse:end"
 # Every entry is parsed on its own, so an odd one does not cost the others of its bundle.
-ENTRIES_SCHEMA = "struct<entry: array<string>>"
+BUNDLE_SCHEMA = f"array<struct<entry: array<string>, `{END}`: boolean>>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 ENTRY_SCHEMA = "struct<resource: string>"
 RESOURCE_HEAD_SCHEMA = "struct<resourceType: string, id: string>"
 
@@ -25,20 +28,35 @@ RESOURCE_COLUMNS = ("bundle_id", "received_at", "position", "resource_type", "re
                     "resource")
 
 
-def is_readable(bundle: Column) -> Column:
-    """True when the text is one JSON object and nothing else.
+def bundle_entries(bundle: Column) -> Column:
+    """The JSON texts of the bundle's entries, from a single parse; NULL when it is unreadable.
 
-    False for truncated or otherwise invalid JSON, HTML, arrays, NULL, and for an object with
-    text or another object behind it. Only the array length sees what follows the object.
+    A readable bundle is one JSON object and nothing else. Truncated or otherwise invalid JSON, HTML,
+    arrays, NULL, and an object with anything behind it are not. An object without a list of entries
+    has an empty one.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), bundle, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(bundle).isNotNull() & alone, F.lit(False))
+    closed = F.concat(F.lit("["), bundle, F.lit(f',{{"{END}":true}}]'))
+    parsed = F.from_json(closed, BUNDLE_SCHEMA, STRICT)
+
+    def entries(items: Column) -> Column:
+        first, last = F.get(items, F.lit(0)), F.get(items, F.lit(1))
+        whole = (F.size(items) == 2) & first.isNotNull() & last.getField(END)
+        return F.when(whole, F.coalesce(first.getField("entry"), F.array().cast("array<string>")))
+
+    # A function of one value, so that the text is not parsed again for each use of it.
+    return F.element_at(F.transform(F.array(parsed), entries), 1)
+
+
+def open_bundles(bundles: DataFrame) -> DataFrame:
+    """``bundles`` with their ``entries``; NULL marks an unreadable bundle."""
+    return bundles.withColumn("entries", bundle_entries(F.col("bundle")))
 
 
 def split_bad_bundles(bundles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(readable, rejected): together they are the input rows, repeats included."""
-    flag = is_readable(F.col("bundle"))
-    return bundles.where(flag), bundles.where(~flag)
+    opened = open_bundles(bundles)
+    return (opened.where("entries IS NOT NULL").drop("entries"),
+            opened.where("entries IS NULL").drop("entries"))
 
 
 def explode_bundles(bundles: DataFrame, types: Iterable[str] = rules.RESOURCE_TYPES,
@@ -50,11 +68,17 @@ def explode_bundles(bundles: DataFrame, types: Iterable[str] = rules.RESOURCE_TY
     bundles without ``entry`` and entries without a resource give no rows.
     ``keep`` names further columns of the bundle row to carry along.
     """
+    return explode_entries(open_bundles(bundles), types, keep)
+
+
+def explode_entries(opened: DataFrame, types: Iterable[str] = rules.RESOURCE_TYPES,
+                    keep: Iterable[str] = ()) -> DataFrame:
+    """:func:`explode_bundles` of bundles that :func:`open_bundles` has parsed already."""
     keep = tuple(keep)
-    entries = bundles.where(is_readable(F.col("bundle"))).select(
-        "bundle_id", "received_at", *keep,
-        F.posexplode(F.from_json("bundle", ENTRIES_SCHEMA).getField("entry")).alias(
-            "position", "entry"))
+    # An outer explode, whose row without an entry is dropped below: for a plain one Spark adds a
+    # filter on the entries, which would parse the bundle again.
+    entries = opened.select("bundle_id", "received_at", *keep,
+                            F.posexplode_outer("entries").alias("position", "entry"))
     entries = entries.select("bundle_id", "received_at", *keep, "position",
                              F.from_json("entry", ENTRY_SCHEMA).alias("e"))
     head = F.from_json(F.col("e.resource"), RESOURCE_HEAD_SCHEMA)
@@ -67,22 +91,13 @@ def explode_bundles(bundles: DataFrame, types: Iterable[str] = rules.RESOURCE_TY
                       & F.col("resource_type").isin(*list(types)))
 
 
-def readable_with_type_counts(bundle: Column, types: Iterable[str] = rules.RESOURCE_TYPES
-                              ) -> tuple[Column, list[Column]]:
-    """Whether the bundle is readable, and its entries of each type; 0 in an unreadable one."""
-    readable = is_readable(bundle)
-    return readable, [F.when(readable, n).otherwise(F.lit(0).cast("bigint"))
-                      for n in type_counts(bundle, types)]
-
-
-def type_counts(bundle: Column, types: Iterable[str] = rules.RESOURCE_TYPES) -> list[Column]:
-    """Per-row counts of entry resources of each type, 0 without entries (no explode)."""
-    entry = F.coalesce(F.from_json(bundle, ENTRIES_SCHEMA).getField("entry"),
-                       F.array().cast("array<string>"))
-    found = F.transform(entry, lambda e: F.get_json_object(e, "$.resource.resourceType"))
+def type_counts(entries: Column, types: Iterable[str] = rules.RESOURCE_TYPES) -> list[Column]:
+    """Per-row counts of entry resources of each type, 0 for an unreadable bundle (no explode)."""
+    found = F.transform(entries, lambda e: F.get_json_object(e, "$.resource.resourceType"))
 
     def count(wanted: str) -> Column:
-        return F.size(F.filter(found, lambda t: t == wanted)).cast("bigint")
+        n = F.size(F.filter(found, lambda t: t == wanted)).cast("bigint")
+        return F.when(entries.isNotNull(), n).otherwise(F.lit(0).cast("bigint"))
 
     return [count(t) for t in types]
 

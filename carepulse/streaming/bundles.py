@@ -39,9 +39,8 @@ def start_bundle_stream(spark: SparkSession, source_dir: str, sink_root: str, ch
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         part = f"batch={batch_id}"
-        status = ingest_bundles(batch, run_ts, f"{sink_root}/raw",
-                                f"{sink_root}/quarantine/{part}", mode="overwrite", batch=part)
-        status.write.mode("overwrite").parquet(f"{sink_root}/status/{part}")
+        ingest_bundles(batch, run_ts, f"{sink_root}/raw", f"{sink_root}/quarantine/{part}",
+                       f"{sink_root}/status/{part}", mode="overwrite", batch=part)
 
     writer = (stream.writeStream.foreachBatch(load_batch)
               .option("checkpointLocation", checkpoint))

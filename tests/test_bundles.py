@@ -68,7 +68,7 @@ def test_explode_split_and_counts(spark):
     assert [(r.bundle_id, r.position, r.resource_type) for r in rows if r.bundle_id == "b1"] == [
         ("b1", 0, "Patient"), ("b1", 1, "Condition"), ("b1", 2, "Observation"),
         ("b1", 3, "Observation")]
-    status = {r.bundle_id: r for r in ingest.ingest_status(df).collect()}
+    status = {r.bundle_id: r for r in ingest.ingest_status(B.open_bundles(df)).collect()}
     assert status["b1"].n_observation == 2 and status["b1"].status == "loaded"
     assert status["b3"].status == "rejected" and status["b3"].n_patient == 0
     assert status["b5"].n_patient == 0 and status["b6"].status == "loaded"
@@ -195,19 +195,27 @@ def test_odd_entries_do_not_cost_the_others(spark):
     assert [r.bundle_id for r in readable.collect()] == ["b0"] and rejected.count() == 2
 
 
-def test_one_parse_status_equals_the_separate_tests(spark):
+def test_readable_bundles_are_one_object_and_nothing_else(spark):
     # Made-up deliveries, damaged in the ways landed bundles are.
-    texts = ['[' + bundle(PATIENT) + ']', "<html>503</html>", bundle(PATIENT, CONDITION)[:-9],
-             '"text"', "123", "{}", '{"entry": null}', '{"entry": []}',
-             '{"entry": {"resource": {"resourceType": "Patient"}}}', "", None, "null",
-             bundle(PATIENT, PATIENT2, CONDITION, OBSERVATION, OTHER, MEDICATION, ENCOUNTER),
-             bundle(PATIENT) + " trailing"]
-    df = spark.createDataFrame([(t,) for t in texts], "bundle string")
-    readable, counts = B.readable_with_type_counts(F.col("bundle"))
-    one = df.select(readable.alias("r"), *[c.alias(f"c{i}") for i, c in enumerate(counts)])
-    two = df.select(B.is_readable(F.col("bundle")).alias("r"),
-                    *[F.when(B.is_readable(F.col("bundle")), c).otherwise(0).alias(f"c{i}")
-                      for i, c in enumerate(B.type_counts(F.col("bundle")))])
-    got, want = [tuple(r) for r in one.collect()], [tuple(r) for r in two.collect()]
-    assert got == want
-    assert got[12] == (True, 2, 1, 1, 1, 1)
+    full = bundle(PATIENT, PATIENT2, CONDITION, OBSERVATION, OTHER, MEDICATION, ENCOUNTER)
+    good = [full, "{}", '{"entry": null}', '{"entry": []}', ' {"a": "it\'s"}\n', '{"entry": 5}',
+            '{"entry": {"resource": {"resourceType": "Patient"}}}', '{"a": 1, "a": {"b": [2]}}']
+    bad = ['[' + bundle(PATIENT) + ']', "<html>503</html>", bundle(PATIENT, CONDITION)[:-9],
+           '"text"', "123", "", None, "null", bundle(PATIENT) + " trailing",
+           '{"entry":[]}]', '{"entry":[]}] trailing', '{"a":1}],[{"b":2}', "{'a':1}", '{"a":1},',
+           '{"a":1}{"b":1}', '{"a":1},{"b":1}', '{"a":NaN}', "{a:1}"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "n int, bundle string")
+    readable, rejected = B.split_bad_bundles(df)
+    assert [r.bundle for r in readable.orderBy("n").collect()] == good
+    assert [r.bundle for r in rejected.orderBy("n").collect()] == bad
+    counts = B.open_bundles(df).select("n", *[c.alias(f"c{i}") for i, c in enumerate(
+        B.type_counts(F.col("entries")))]).orderBy("n").collect()
+    assert tuple(counts[0]) == (0, 2, 1, 1, 1, 1)
+    assert all(tuple(c)[1:] == (0,) * 5 for c in counts[1:])
+
+
+def test_each_bundle_is_parsed_once(spark):
+    df = bundles_df(spark, [("b1", "p1", bundle(PATIENT))])
+    for plan in (B.explode_bundles(df), B.split_bad_bundles(df)[1], B.open_bundles(df)):
+        text = plan._jdf.queryExecution().optimizedPlan().toString()
+        assert text.count(f"StructField({B.END}") == 1

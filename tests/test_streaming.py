@@ -3,6 +3,7 @@ import json
 import os
 
 from carepulse import schemas
+from carepulse.sources.bundles import open_bundles
 from carepulse.plans import ingest
 from carepulse.streaming import bundles as bundle_stream
 from carepulse.streaming import events as event_stream
@@ -40,7 +41,7 @@ def test_bundle_stream_restarts_without_loss_or_repeats(spark, scratch):
     bundle_stream.start_bundle_stream(spark, landing, sink, cp, RUN_TS).awaitTermination()
     status = bundle_stream.read_stream_output(spark, sink, "status")
     everything = spark.read.schema(schemas.FHIR_BUNDLES).parquet(f"{landing}/*")
-    batch = ingest.ingest_status(everything)
+    batch = ingest.ingest_status(open_bundles(everything))
     assert sorted(map(tuple, status.collect())) == sorted(map(tuple, batch.collect()))
     patients = bundle_stream.read_stream_output(spark, sink, "patients")
     assert sorted(r.patient_id for r in patients.collect()) == [
