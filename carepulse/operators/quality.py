@@ -201,7 +201,7 @@ def range_failures(models: Mapping[str, DataFrame]) -> DataFrame:
     return _value_failures(models, _value_checks(accepted=False))
 
 
-def single_checks(models: Mapping[str, DataFrame], raw_encounters: DataFrame
+def single_checks(models: Mapping[str, DataFrame], raw_encounters: Callable[[], DataFrame]
                   ) -> list[Callable[[], DataFrame]]:
     """One function per declared check, in the order of ``all_check_ids``."""
     checks = [partial(not_null_failures, models, [c]) for c in NOT_NULL]
@@ -211,7 +211,7 @@ def single_checks(models: Mapping[str, DataFrame], raw_encounters: DataFrame
     checks += [lambda m=m, c=c, p=p, k=k: check_relationship(models[m], m, c, models[p], k)
                for m, c, p, k in RELATIONSHIPS]
     checks += [partial(_value_failures, models, [c]) for c in ranges]
-    return [*checks, lambda: _date_failures(raw_encounters)]
+    return [*checks, lambda: _date_failures(raw_encounters())]
 
 
 def _date_failures(raw_encounters: DataFrame) -> DataFrame:

@@ -47,20 +47,28 @@ def _raw_so_far(spark: SparkSession, location: str, runs: list[str]) -> dict[str
     return tables
 
 
+def without_loaded(bundles: DataFrame, loaded: list[str]) -> DataFrame:
+    """The bundle rows that the tables at the paths ``loaded`` do not list."""
+    delivery = ["bundle_id", "received_at", "patient_id"]
+    done = bundles.sparkSession.read.parquet(*loaded).select(*delivery).distinct()
+    return bundles.join(done, delivery, "left_anti").select(*bundles.columns)
+
+
 def run_day(spark: SparkSession, location: str, root: str, day: dt.date,
             earlier: dict[dt.date, str], params: Params = DEFAULT) -> str:
     """Run one day on top of the ``earlier`` ones and return its folder.
 
-    It loads the bundles received since the previous run's day, so each is loaded once.
+    It loads the bundles received until then that no earlier run has a status for, so each is loaded
+    once, however late it landed.
     """
     folder = f"{root}/{day.isoformat()}-{uuid.uuid4().hex[:8]}"
     midnight = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
     params = params.with_(as_of=day, run_ts=midnight)
 
-    received = F.to_date("received_at")
-    bundles = read_table(spark, location, "fhir_bundles").where(received <= F.lit(day))
+    bundles = read_table(spark, location, "fhir_bundles").where(
+        F.to_date("received_at") <= F.lit(day))
     if earlier:
-        bundles = bundles.where(received > F.lit(max(earlier)))
+        bundles = without_loaded(bundles, [f"{run}/status" for run in earlier.values()])
     status = ingest.ingest_bundles(bundles, midnight, f"{folder}/raw", f"{folder}/quarantine",
                                    f"{folder}/status")
     loaded = status.agg(F.count_if(F.col("status") == "loaded").alias("loaded"),

@@ -7,6 +7,8 @@ failing checks and stops there, leaving the published scores untouched.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from carepulse import rules, schemas
 from carepulse.config import DEFAULT, Params
 from carepulse.operators import events, model as model_ops, refresh, scores
 from carepulse.plans import build, ingest, training
+from carepulse.plans.catch_up import without_loaded
 from carepulse.plans.checks import run_checks
 from carepulse.sources.tables import TableStore, _FS, read_table
 
@@ -24,21 +27,28 @@ def daily_run(spark: SparkSession, location: str, root: str, params: Params = DE
               model_path: str | None = None, block_on_failed_checks: bool = True) -> DataFrame:
     """Run the chain over the tables at ``location``, writing everything under ``root``.
 
-    Runs of later days on the same ``root`` continue from the tables that the earlier ones left.
+    Runs of later days on the same ``root`` continue from the tables that the earlier ones left. A
+    day whose run was neither broken off nor blocked is not run again; its steps are returned.
     ``model_path`` names a model saved by the training job; without one,
     the scoring step is skipped.
     """
+    fs = _FS(spark, root)
+    summary_path = f"{root}/steps/{params.run_ts.date().isoformat()}"
+    if fs.exists(f"{summary_path}/_SUCCESS"):
+        return spark.read.schema(STEP_SCHEMA).json(summary_path)
     steps: list[tuple[str, str, int]] = []
     store = TableStore(spark, f"{root}/tables")
-
-    fs = _FS(spark, root)
+    # A load is a folder of its own and counts once the list of its bundles is complete. What a
+    # load that broke off has written is never read, and its bundles are loaded again.
+    loads = [f"{root}/loads/{name}" for name in fs.children(f"{root}/loads")
+             if fs.exists(f"{root}/loads/{name}/bundles/_SUCCESS")]
 
     def raw_table(name: str) -> DataFrame:
         """The landed rows and those that this and earlier runs appended."""
         base = read_table(spark, location, name)
-        appended = f"{root}/raw/{name}"
-        if fs.exists(appended):
-            base = base.unionByName(spark.read.schema(schemas.RAW[name]).parquet(appended))
+        appended = [p for load in loads if fs.exists(p := f"{load}/raw/{name}")]
+        if appended:
+            base = base.unionByName(spark.read.schema(schemas.RAW[name]).parquet(*appended))
         return base
 
     stale = refresh.stale_patients(raw_table("patients"), params.run_ts,
@@ -48,20 +58,18 @@ def daily_run(spark: SparkSession, location: str, root: str, params: Params = DE
     steps.append(("stale_patients", "ok", stale.count()))
 
     # A delivery is loaded once: its resources would otherwise repeat in the raw tables each day.
-    bundles = read_table(spark, location, "fhir_bundles")
-    delivery = ["bundle_id", "received_at", "patient_id"]
-    if store.exists("loaded_bundles"):
-        bundles = bundles.join(store.read("loaded_bundles"), delivery, "left_anti").select(
-            *bundles.columns)
-    new = store.publish("new_bundles", bundles.join(
-        stale.select("patient_id").distinct(), "patient_id", "left_semi").select(*delivery)
-        .distinct())
+    bundles = read_table(spark, location, "fhir_bundles").join(
+        stale.select("patient_id").distinct(), "patient_id", "left_semi")
+    if loads:
+        bundles = without_loaded(bundles, [f"{load}/bundles" for load in loads])
+    load = f"{root}/loads/{uuid.uuid4().hex}"
     loaded = ingest.ingest_requested_patients(
         bundles, stale.select("patient_id"), params.run_ts,
-        f"{root}/raw", f"{root}/quarantine", rules.RESOURCE_TYPES, None, None)
+        f"{load}/raw", f"{load}/quarantine", rules.RESOURCE_TYPES, None, None)
+    bundles.select("bundle_id", "received_at", "patient_id").distinct().write.parquet(
+        f"{load}/bundles")
+    loads.append(load)
     steps.append(("ingest", "ok", sum(r["appended"] for r in loaded.collect())))
-    store.write("loaded_bundles", store.read("loaded_bundles").union(new)
-                if store.exists("loaded_bundles") else new)
 
     raw = {name: raw_table(name) for name in schemas.RAW}
     built, models = build.build_all_models(spark, location, store, params, raw=raw)
@@ -97,4 +105,7 @@ def daily_run(spark: SparkSession, location: str, root: str, params: Params = DE
         flagged = events.care_gap_events(published, models.care_gaps, params.customer_id)
         store.write("care_gap_events", flagged)
         steps.append(("care_gap_events", "ok", store.read("care_gap_events").count()))
-    return spark.createDataFrame(steps, STEP_SCHEMA)
+    result = spark.createDataFrame(steps, STEP_SCHEMA).coalesce(1)
+    if ("score_gaps", "blocked", 0) not in steps:
+        result.write.mode("overwrite").json(summary_path)
+    return result

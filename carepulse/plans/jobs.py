@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carepulse.config import DEFAULT, Params
 from carepulse.operators import conditions, gaps, latest, utilization as util
 from carepulse.plans import build
-from carepulse.plans.models import ClinicalModels
+from carepulse.plans.models import TABLE_MODELS, ClinicalModels
 from carepulse import rules, schemas
 from carepulse.operators import evaluation as evaluation_ops
 from carepulse.operators import events as ev_ops
@@ -32,8 +32,12 @@ from carepulse.sources.tables import TableStore, read_table, work_dir
 
 def model_store(spark: SparkSession, location: str) -> TableStore:
     """The table store of builds over one input folder."""
-    tag = hashlib.md5(location.encode()).hexdigest()[:12]
-    return TableStore(spark, work_dir(spark, "models", tag))
+    return TableStore(spark, lasting_dir(spark, location, "models"))
+
+
+def lasting_dir(spark: SparkSession, location: str, name: str) -> str:
+    """The folder in which each call of a job over one input folder goes on from the last."""
+    return work_dir(spark, name, hashlib.md5(location.encode()).hexdigest()[:12])
 
 
 def _models(spark, location, params=DEFAULT, publish=False) -> ClinicalModels:
@@ -325,7 +329,7 @@ def ingest_bundles(spark: SparkSession, location: str, params: Params = DEFAULT)
 def ingest_bundles_stream(spark: SparkSession, location: str, params: Params = DEFAULT
                           ) -> DataFrame:
     from carepulse.streaming import bundles as stream
-    root = run_dir(spark, "ingest_stream")
+    root = lasting_dir(spark, location, "ingest_stream")
     query = stream.start_bundle_stream(spark, f"{location}/fhir_bundles.parquet",
                                        f"{root}/sink", f"{root}/checkpoint", params.run_ts)
     query.awaitTermination()
@@ -348,21 +352,6 @@ def stale_patients(spark: SparkSession, location: str, params: Params = DEFAULT)
 
 
 # Data checks --------------------------------------------------------------------------------
-def _checked_models(spark, location, params):
-    """The checked models: staging as views, the marts built once and read back.
-
-    The checks run on the published marts, as they do after a build, so no
-    check evaluates a mart's plan again.
-    """
-    m = _models(spark, location, params, publish=True)
-    for name in ("care_gaps", "utilization", "population_health"):
-        m.__dict__[name] = m.store.publish(name, m.model(name))
-    m.utilization_counts.unpersist()
-    names = ("stage_patients", "stage_conditions", "stage_observations", "care_gaps",
-             "utilization", "population_health")
-    return m, {n: m.model(n) for n in names}
-
-
 class _ModelPlans(dict):
     """Models by name, each planned when a check first reads it; nothing is published."""
 
@@ -375,6 +364,26 @@ class _ModelPlans(dict):
         return self[name]
 
 
+class _PublishedModels(_ModelPlans):
+    """As above, but a mart is built and published when first read, so no check plans it again.
+
+    A model that cannot be built fails only the checks that read it, and is tried once.
+    """
+
+    def __missing__(self, name: str) -> DataFrame:
+        built = self._models.__dict__
+        error = built.get(f"{name}: error")
+        if error is not None:
+            raise error
+        try:
+            if name in TABLE_MODELS:
+                built[name] = self._models.store.publish(name, self._models.model(name))
+            return super().__missing__(name)
+        except Exception as failed:
+            built[f"{name}: error"] = failed
+            raise
+
+
 def _plans(spark, location, params) -> _ModelPlans:
     return _ModelPlans(_models(spark, location, params))
 
@@ -407,8 +416,13 @@ def check_encounter_dates(spark: SparkSession, location: str) -> DataFrame:
 
 def run_data_tests(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
     from carepulse.plans.checks import run_checks
-    m, models = _checked_models(spark, location, params)
-    return run_checks(models, m.raw("encounters"), run_dir(spark, "checks"))
+    models = _models(spark, location, params, publish=True)
+    try:
+        return run_checks(_PublishedModels(models), lambda: models.raw("encounters"),
+                          run_dir(spark, "checks"))
+    finally:
+        if "utilization_counts" in models.__dict__:
+            models.utilization_counts.unpersist()
 
 
 # Events -----------------------------------------------------------------------------------
@@ -433,7 +447,7 @@ def customer_usage_report(spark: SparkSession, location: str) -> DataFrame:
 def validate_events_stream(spark: SparkSession, location: str, params: Params = DEFAULT
                            ) -> DataFrame:
     from carepulse.streaming import events as stream
-    root = run_dir(spark, "events_stream")
+    root = lasting_dir(spark, location, "events_stream")
     query = stream.start_event_stream(spark, f"{location}/product_events.parquet",
                                       f"{root}/sink", f"{root}/checkpoint", params.run_ts)
     query.awaitTermination()
@@ -567,8 +581,7 @@ def cross_validate_auc(spark: SparkSession, location: str, params: Params = DEFA
 
 
 def model_dir(spark: SparkSession, location: str) -> str:
-    tag = hashlib.md5(location.encode()).hexdigest()[:12]
-    return work_dir(spark, "gap_model", tag)
+    return lasting_dir(spark, location, "gap_model")
 
 
 def train_gap_model(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
@@ -601,11 +614,11 @@ def score_gaps(spark: SparkSession, location: str, params: Params = DEFAULT) ->
 def daily_care_gap_run(spark: SparkSession, location: str, params: Params = DEFAULT
                        ) -> DataFrame:
     from carepulse.plans.daily import daily_run
-    return daily_run(spark, location, run_dir(spark, "daily"), params,
+    return daily_run(spark, location, lasting_dir(spark, location, "daily"), params,
                      model_path=f"{model_dir(spark, location)}/model")
 
 
 def catch_up_runs(spark: SparkSession, location: str, params: Params = DEFAULT) -> DataFrame:
     """The daily load, care gaps and score upsert for every day that has scores."""
     from carepulse.plans import catch_up
-    return catch_up.catch_up_runs(spark, location, run_dir(spark, "catch_up"), params)
+    return catch_up.catch_up_runs(spark, location, lasting_dir(spark, location, "catch_up"), params)

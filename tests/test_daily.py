@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from carepulse.operators import model as M
@@ -41,12 +42,40 @@ def test_daily_run_blocks_on_failed_checks_and_publishes_otherwise(spark, data_d
     assert predictions.count() == by_step["score_gaps"].n_rows
     assert predictions.where((F.col("gap_risk_score") < 0) | (F.col("gap_risk_score") > 1)
                              ).count() == 0
+    again = daily_run(spark, folder, f"{scratch}/b", model_path=model_path,
+                      block_on_failed_checks=False).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, steps))
     # The published table keeps every old key and holds each new key once.
     old_keys = read_table(spark, folder, "gap_scores").select("patient_id", "condition_type")
     new_keys = predictions.select("patient_id", "condition_type")
     assert by_step["upsert_scores"].n_rows == old_keys.union(new_keys).distinct().count()
 
 
+def test_a_load_that_broke_off_counts_for_nothing(spark, data_dir, scratch, monkeypatch):
+    from carepulse.plans import daily
+    folder, seen = f"{data_dir}/sf0.001", []
+    load = daily.ingest.ingest_requested_patients
+
+    def broken(*args):
+        load(*args)
+        raise OSError("lost")
+
+    def count_rows(spark, location, store, params, raw):
+        seen.append({name: table.count() for name, table in raw.items()})
+        raise InterruptedError
+
+    with monkeypatch.context() as during:
+        during.setattr(daily.ingest, "ingest_requested_patients", broken)
+        with pytest.raises(OSError):
+            daily_run(spark, folder, f"{scratch}/a")
+    monkeypatch.setattr(daily.build, "build_all_models", count_rows)
+    for root in ("a", "b", "a"):  # after the failure, without one, and once more
+        with pytest.raises(InterruptedError):
+            daily_run(spark, folder, f"{scratch}/{root}")
+    assert seen[0] == seen[1] == seen[2]
+    assert seen[0]["patients"] > read_table(spark, folder, "patients").count()
+
+
 def test_prediction_parts_are_in_score_order(spark, scratch):
     import datetime as dt
     rows = [(f"p{i}", "diabetes", (i * 37 % 101) / 101.0, i % 2 == 0, dt.datetime(2026, 7, 1))

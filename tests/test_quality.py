@@ -58,3 +58,20 @@ def test_each_kind_catches_a_planted_fault(spark, scratch):
     assert summary["unique:stage_patients.patient_id"].n_failures == 2
     assert not summary["between:care_gaps.days_since_gap_obs"].passed
     assert all(not r.all_passed for r in summary.values())
+
+
+def test_a_missing_input_column_fails_only_the_checks_that_need_it(spark, data_dir, scratch):
+    from carepulse import schemas
+    from carepulse.plans import jobs
+    for name in ("patients", "conditions", "observations", "encounters", "medication_requests",
+                 "chronic_codes"):
+        table = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        table = table.drop("type_display") if name == "encounters" else table
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    assert "type_display" in schemas.TABLES["encounters"].fieldNames()
+    found = {r.check_id: r for r in jobs.run_data_tests(spark, scratch).collect()}
+    assert len(found) == 33 and not any(r.all_passed for r in found.values())
+    for check, row in found.items():
+        needs = any(m in check for m in ("care_gaps.", "utilization.", "population", "encounters."))
+        assert (row.n_failures is None) == needs, check
+        assert row.passed == (row.n_failures == 0)

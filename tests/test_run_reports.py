@@ -178,3 +178,9 @@ def test_catching_up_resumes_after_a_failed_day_and_repeats_nothing(spark, scrat
     last = catch_up.finished_runs(spark, root)[dt.date(2026, 6, 4)]
     published = TableStore(spark, f"{last}/tables").read("gap_scores").collect()
     assert {r.patient_id: r.gap_risk_score for r in published} == {"p": 0.7, "q": 0.9}
+    # A bundle of the first day lands after that day's run, and a third day has scores.
+    for name, row in (("fhir_bundles", delivered("c", "q", 1, bundle(patient))),
+                      ("score_batches", score(6, 0.1))):
+        table(spark, name, [row]).write.mode("append").parquet(f"{location}/{name}.parquet")
+    expected.append((dt.date(2026, 6, 6), 1, 0, 4, 0, 2))
+    assert sorted(map(tuple, catch_up.catch_up_runs(spark, location, root).collect())) == expected
