@@ -127,7 +127,9 @@ def same_bytes(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """Of ``pairs`` (digest, new_id, old_id), those whose two texts are equal byte for byte."""
     wanted = pairs.select("digest", F.explode(F.array("new_id", "old_id")).alias("_id"))
     text = F.coalesce(F.col("text"), F.lit("")).alias("text")
-    found = documents.select(F.col("doc_id").alias("_id"), text).join(wanted, "_id")
+    # An id can be repeated with other texts, so the digest has to match as well.
+    found = documents.select("doc_id", text).join(wanted, F.col("doc_id").eqNullSafe(
+        F.col("_id"))).where(F.sha2(F.col("text").cast("binary"), 256) == F.col("digest"))
     return (found.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b"))
             .where(F.col("a") == F.col("b")).select("digest"))
 

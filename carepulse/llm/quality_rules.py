@@ -9,6 +9,7 @@ does not depend on chance or on its length. All work is in Spark's own expressio
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ THRESHOLD = -0.06
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = r"[#*$%&|<>]"
-#: Bits that hold a word's place beside its hash.
+#: Bits that hold a word's place beside its hash. Texts of more words take the slower comparison.
 PLACE = (1 << 24) - 1
 
 
@@ -43,17 +44,24 @@ def _repeated_words(hashes: Column) -> Column:
         F.slice(own, 1, F.greatest(F.size(own) - 2, F.lit(0))),
         lambda h, i: F.xxhash64(h, F.get(own, i + 1), F.get(own, i + 2))))
 
+    def repeated(ordered: Column, same: Callable[[Column, Column], Column]) -> Column:
+        """The elements of a sorted array that equal a neighbour."""
+        return bind(ordered, lambda o: F.filter(
+            o, lambda w, i: same(w, F.get(o, i - 1)) | same(w, F.get(o, i + 1))))
+
     def covered(found: Column) -> Column:
-        # 40 bits of the hash above 24 bits of the place: sorting plain longs is the fast path.
+        # Most windows are ruled out by a sort of plain longs, the fast path: 40 bits of the hash
+        # above 24 bits of the place. Those that are left are compared by the whole hash.
         packed = F.sort_array(F.transform(found, lambda h, i: h.bitwiseAND(F.lit(~PLACE))
                                           .bitwiseOR(i.cast("long"))))
-
-        def same(a: Column, b: Column) -> Column:
-            return a.bitwiseXOR(b).bitwiseAND(F.lit(~PLACE)) == 0
-
-        places = bind(packed, lambda o: F.sort_array(F.transform(
-            F.filter(o, lambda w, i: same(w, F.get(o, i - 1)) | same(w, F.get(o, i + 1))),
-            lambda w: w.bitwiseAND(F.lit(PLACE)))))
+        alike = F.transform(repeated(packed, lambda a, b: a.bitwiseXOR(b).bitwiseAND(
+            F.lit(~PLACE)) == 0), lambda w: w.bitwiseAND(F.lit(PLACE)))
+        candidates = F.when(F.size(found) <= PLACE, alike).otherwise(
+            F.transform(found, lambda h, i: i.cast("long")))
+        whole = F.sort_array(F.transform(candidates, lambda at: F.struct(
+            F.get(found, at.cast("int")).alias("h"), at.alias("at"))))
+        places = F.sort_array(F.transform(repeated(whole, lambda a, b: a["h"] == b["h"]),
+                                          lambda w: w["at"]))
         return bind(places, lambda p: F.aggregate(
             F.transform(p, lambda at, i: F.least(
                 F.lit(3).cast("long"), F.coalesce(F.get(p, i + 1) - at, F.lit(3).cast("long")))),
