@@ -14,6 +14,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,11 +194,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         full = [b for b in range(buckets) if bounds[b] < bounds[b + 1]]
         return pd.DataFrame({
             "bucket": full, "block": rows["block"].iloc[0],
-            "keys": [keys[bounds[b]:bounds[b + 1]].tobytes() for b in full],
+            "keys": [keys[bounds[b]:bounds[b + 1]].astype(np.uint32).tobytes() for b in full],
             "shared": [np.packbits(shared[bounds[b]:bounds[b + 1]]).tobytes() for b in full]})
 
     def find_repeated(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
+        # Half a hash will do within a bucket: a rare false match is only compared in vain.
+        parts = [np.frombuffer(k, np.uint32) for k in rows["keys"]]
         bounds = np.cumsum([len(p) for p in parts])[:-1]
         shared = np.concatenate([np.unpackbits(np.frombuffer(s, np.uint8), count=len(p))
                                  for s, p in zip(rows["shared"], parts)])
@@ -229,7 +231,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             own = first[cuts[b]:cuts[b + 1]]
             if len(own):
                 out.append((b, rows["block"].iloc[0], own.astype(np.int32).tobytes(),
-                            block.ids[block.owner[used[own]]].tobytes(), table[own].tobytes()))
+                            block.ids[block.owner[used[own]]].tobytes(),
+                            pa.compress(table[own].tobytes(), "zstd", asbytes=True)))
         return pd.DataFrame(out, columns=columns)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -238,7 +241,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         out = [(b, True, p, b"") for b, p in zip(lists["block"], lists["places"])]
         if len(asked):
             ids = np.frombuffer(b"".join(asked["ids"]), np.int64)
-            table = np.frombuffer(b"".join(asked["rows"]), np.uint8).reshape(-1, 80)
+            table = np.frombuffer(b"".join(
+                pa.decompress(r, 10 * len(i), "zstd", asbytes=True)  # 80 bytes beside 8 of the id
+                for r, i in zip(asked["rows"], asked["ids"])), np.uint8).reshape(-1, 80)
             hashes = row_hashes(table)
             order = np.lexsort((ids, hashes))
             new = np.append(True, np.diff(hashes[order]) != 0)
