@@ -1,9 +1,9 @@
 """Gradient-boosted trees for many overlapping training sets at once.
 
 Calibration and cross-validation fit the same kind of model on different folds of the same rows. Here
-all of those models grow together: one Spark job per tree level adds up the histograms of every model,
-so the number of jobs does not depend on the number of folds. The driver sees histograms only, whose
-size is that of the models. Sets of a few rows are not worth a job per level; each grows its trees by
+all of those models grow together: one Spark job per tree level adds up the histograms of every model
+and finds its best splits, so the number of jobs does not depend on the number of folds. The driver
+sees the splits only. Sets of a few rows are not worth a job per level; each grows its trees by
 the same steps within one task.
 
 The rows stay on the executors as numpy blocks with the present margin of each model. They are the
@@ -28,6 +28,11 @@ MAX_BINS = 32
 CHECKPOINT_TREES = 25
 #: If no set has more rows than this, each is fitted within one task.
 TASK_ROWS = 20_000
+#: Rows whose histograms are made at once, so that they stay in the processor's cache.
+HISTOGRAM_ROWS = 32_768
+#: Gradients are multiples of this where several tasks add them up. Such sums are exact up to 2**27
+#: rows, so the order in which they arrive makes no difference.
+UNIT = 2.0 ** -26
 #: Rows that are scored at once.
 SCORE_ROWS = 4096
 
@@ -69,47 +74,53 @@ class BoostedTrees:
 
 @dataclass
 class _Block:
-    """Rows of a partition: their set and fold, feature ranges, label, hash and margins by fold."""
-    sets: np.ndarray
+    """Rows of one set in a partition: folds, feature ranges, labels, hashes and margins by fold.
+
+    ``bins`` has a line for each feature, ``margins`` one for each fold.
+    """
+    number: int
     folds: np.ndarray
     bins: np.ndarray
     labels: np.ndarray
     hashes: np.ndarray
     margins: np.ndarray
 
-    def nodes(self, rows: np.ndarray, models: np.ndarray, splits: np.ndarray, levels: int
-              ) -> np.ndarray:
-        """The place within its level that each row reaches after ``levels`` splits."""
+    def nodes(self, rows: np.ndarray, splits: np.ndarray, levels: int) -> np.ndarray:
+        """The place within its level that each row reaches after ``levels`` splits of one model."""
         place = np.zeros(len(rows), np.int64)
         for level in range(levels):
-            feature, last = splits[:, models, (1 << level) - 1 + place]
-            place = 2 * place + (self.bins[rows, feature] > last)
+            feature, last = splits[:, (1 << level) - 1:].take(place, axis=1)
+            place = 2 * place + (self.bins.ravel().take(feature * len(self.folds) + rows) > last)
         return place
 
-    def histogram(self, splits: np.ndarray, level: int, n_sets: int, sampled: np.ndarray
-                  ) -> np.ndarray:
-        """Rows, gradients and curvatures by model, node, feature and range."""
-        n_folds, width = self.margins.shape[1], self.bins.shape[1]
-        shape = (3, n_sets * n_folds, 1 << level, width, MAX_BINS)
-        total = np.zeros((3, int(np.prod(shape[1:]))))
-        for fold in range(n_folds):
-            rows = np.flatnonzero(sampled & (self.folds != fold))
-            models = self.sets[rows] * n_folds + fold
-            node = (models << level) + self.nodes(rows, models, splits, level)
-            p = 1 / (1 + np.exp(-self.margins[rows, fold]))
-            at = ((node[:, None] * width + np.arange(width)) * MAX_BINS + self.bins[rows]).ravel()
-            for out, weight in zip(total, (np.ones(len(rows)), self.labels[rows] - p, p * (1 - p))):
-                out += np.bincount(at, np.repeat(weight, width), total.shape[1])
-        return total.reshape(shape)
+    def histograms(self, splits: np.ndarray, level: int, sampled: np.ndarray, curved: bool,
+                   unit: float = 0.0) -> np.ndarray:
+        """Rows, gradients and, if ``curved``, curvatures by fold, node, feature and range.
+
+        With a ``unit``, a power of 2, each gradient and curvature is rounded to a multiple of it.
+        """
+        total = np.zeros((2 + curved, len(self.margins), len(self.bins), MAX_BINS << level))
+        for fold, margins in enumerate(self.margins):
+            chosen = np.flatnonzero(sampled & (self.folds != fold))
+            for first in range(0, len(chosen), HISTOGRAM_ROWS):
+                rows = chosen[first:first + HISTOGRAM_ROWS]
+                node = self.nodes(rows, splits[:, fold], level) * MAX_BINS
+                p = 1 / (1 + np.exp(-margins[rows]))
+                weights = [self.labels[rows] - p, p * (1 - p)][:1 + curved]
+                if unit:
+                    weights = [np.rint(w / unit) * unit for w in weights]
+                for feature, bins in enumerate(self.bins):
+                    at = node + bins[rows]
+                    for out, weight in zip(total[:, fold, feature], [None, *weights]):
+                        out += np.bincount(at, weight, len(out))
+        return total.reshape(*total.shape[:3], 1 << level, MAX_BINS).swapaxes(2, 3)
 
     def grown(self, splits: np.ndarray, values: np.ndarray) -> _Block:
-        """The block with a tree added to every model's margins."""
-        rows, margins = np.arange(len(self.sets)), self.margins.copy()
-        for fold in range(margins.shape[1]):
-            models = self.sets * margins.shape[1] + fold
-            levels = values.shape[1].bit_length() - 1
-            margins[:, fold] += values[models, self.nodes(rows, models, splits, levels)]
-        return _Block(self.sets, self.folds, self.bins, self.labels, self.hashes, margins)
+        """The block with a tree added to every fold's margins."""
+        rows, levels = np.arange(len(self.folds)), values.shape[1].bit_length() - 1
+        margins = np.stack([m + values[fold].take(self.nodes(rows, splits[:, fold], levels))
+                            for fold, m in enumerate(self.margins)])
+        return _Block(self.number, self.folds, self.bins, self.labels, self.hashes, margins)
 
 
 def _sampled(hashes: np.ndarray, tree: int, settings: GBTSettings) -> np.ndarray:
@@ -143,28 +154,27 @@ def _best_splits(histogram: np.ndarray, min_rows: int) -> tuple[np.ndarray, np.n
 def _block(rows: pd.DataFrame, cuts: list[np.ndarray], width: int, starts: np.ndarray) -> _Block:
     """The rows of one set as a block."""
     x = np.stack(rows["features"].to_numpy())
-    bins = np.zeros((len(rows), width), np.uint8)
+    bins = np.zeros((width, len(rows)), np.uint8)
     for i, cut in enumerate(cuts):
-        bins[:, i] = np.searchsorted(cut, x[:, i])
-    return _Block(rows["set"].to_numpy(np.int64), rows["fold"].to_numpy(), bins,
-                  rows["label"].to_numpy(float), rows["hash"].to_numpy().view(np.uint64),
-                  np.tile(starts, (len(rows), 1)))
+        bins[i] = np.searchsorted(cut, x[:, i])
+    return _Block(int(rows["set"].iloc[0]), rows["fold"].to_numpy(), bins,
+                  rows["label"].to_numpy(np.int8), rows["hash"].to_numpy().view(np.uint64),
+                  np.repeat(starts[:, None], len(rows), axis=1))
 
 
 def _grow(n_models: int, settings: GBTSettings,
-          histogram: Callable[[np.ndarray, int, int], np.ndarray],
+          best: Callable[[np.ndarray, int, int], tuple[np.ndarray, np.ndarray]],
           add: Callable[[np.ndarray, np.ndarray], None]) -> list[tuple[np.ndarray, np.ndarray]]:
     """The splits and leaf values of every tree, by model.
 
-    ``histogram`` adds up all rows for given splits, level and tree; ``add`` takes a finished tree.
+    ``best`` finds the next splits for given splits, level and tree; ``add`` takes a finished tree.
     """
     trees = []
     for tree in range(settings.max_iter):
         splits = np.zeros((2, n_models, (1 << settings.max_depth) - 1), np.int64)
         for level in range(settings.max_depth):
             first = (1 << level) - 1
-            splits[:, :, first:2 * first + 1], sides = _best_splits(
-                histogram(splits, level, tree), settings.min_instances_per_node)
+            splits[:, :, first:2 * first + 1], sides = best(splits, level, tree)
         values = settings.step_size * np.divide(
             sides[1], sides[2], out=np.zeros_like(sides[1]), where=sides[2] > 1e-12)
         trees.append((splits, values.reshape(n_models, -1)))
@@ -174,37 +184,66 @@ def _grow(n_models: int, settings: GBTSettings,
 
 def _grow_distributed(rows: DataFrame, cuts: dict[int, list[np.ndarray]], width: int,
                       starts: np.ndarray, settings: GBTSettings) -> list[list[tuple]]:
-    """The trees of every set, from one job per tree level over all rows."""
+    """The trees of every set, from one job per tree level over all rows.
+
+    The tasks find the best splits themselves. Where a set lies in several partitions, the histograms
+    of each of its models are first shuffled to one task and added up.
+    """
     n_sets, n_folds = starts.shape
+    n_models = n_sets * n_folds
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"block": [pickle.dumps(_block(own, cuts[i], width, starts[i]))
-                                          for i, own in batch.groupby("set")]})
+        parts = list(batches)
+        if parts:
+            own = pd.concat(parts)
+            yield pd.DataFrame({"block": [pickle.dumps(_block(part, cuts[i], width, starts[i]))
+                                          for i, part in own.groupby("set")]})
 
     blocks = rows.mapInPandas(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-    states = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-
-    def histogram(splits: np.ndarray, level: int, tree: int) -> np.ndarray:
-        total = states[-1].map(lambda block: block.histogram(
-            splits, level, n_sets, _sampled(block.hashes, tree, settings))).treeReduce(np.add)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    n_blocks = blocks.count()
+    # A union may lay the rows of all sets in the same partitions: each block gets a task of its own.
+    states = [blocks.zipWithIndex().map(lambda pair: pair[::-1]).partitionBy(n_blocks, int).values()
+              .persist(StorageLevel.MEMORY_AND_DISK)]
+    states[0].count()
+    blocks.unpersist()
+
+    def of_set(array: np.ndarray, number: int, axis: int) -> np.ndarray:
+        return array.take(range(number * n_folds, (number + 1) * n_folds), axis)
+
+    def best(splits: np.ndarray, level: int, tree: int) -> tuple[np.ndarray, np.ndarray]:
+        curved = level == settings.max_depth - 1
+
+        def histograms(block: _Block) -> Iterator[tuple[int, np.ndarray]]:
+            found = block.histograms(of_set(splits, block.number, 1), level,
+                                     _sampled(block.hashes, tree, settings), curved, UNIT)
+            for fold in range(n_folds):
+                yield block.number * n_folds + fold, found[:, fold:fold + 1]
+
+        sums = states[-1].flatMap(histograms)
+        if n_blocks > n_sets:
+            sums = sums.reduceByKey(np.add, min(n_models, n_blocks))
+        found = dict(sums.mapValues(
+            lambda total: _best_splits(total, settings.min_instances_per_node)).collect())
         while len(states) > 1:  # the newest state is stored now
             states.pop(0).unpersist()
-        return total
+        return tuple(np.concatenate([found[i][part] for i in range(n_models)], axis=1)
+                     for part in range(2))
 
     def add(splits: np.ndarray, values: np.ndarray) -> None:
-        states.append(states[-1].map(lambda block: block.grown(splits, values)).persist(
+        states.append(states[-1].map(lambda block: block.grown(
+            of_set(splits, block.number, 1), of_set(values, block.number, 0))).persist(
             StorageLevel.MEMORY_AND_DISK))
         counter.append(None)
         if len(counter) % CHECKPOINT_TREES == 0:
             states[-1].checkpoint()
 
     counter: list[None] = []
-    trees = _grow(n_sets * n_folds, settings, histogram, add)
+    trees = _grow(n_models, settings, best, add)
     for state in states:
         state.unpersist()
     return [[(s[:, i:i + n_folds], v[i:i + n_folds]) for s, v in trees]
-            for i in range(0, n_sets * n_folds, n_folds)]
+            for i in range(0, n_models, n_folds)]
 
 
 def _grow_small(rows: DataFrame, cuts: dict[int, list[np.ndarray]], width: int,
@@ -212,14 +251,17 @@ def _grow_small(rows: DataFrame, cuts: dict[int, list[np.ndarray]], width: int,
     """The trees of every set of at most TASK_ROWS rows: one task per set, one job in all."""
     def fit(own: pd.DataFrame) -> pd.DataFrame:
         number = int(own["set"].iloc[0])
-        own = own.assign(set=0).sort_values("hash", kind="stable")
-        state = [_block(own, cuts[number], width, starts[number])]
+        state = [_block(own.sort_values("hash", kind="stable"), cuts[number], width, starts[number])]
+
+        def best(splits: np.ndarray, level: int, tree: int) -> tuple[np.ndarray, np.ndarray]:
+            return _best_splits(state[0].histograms(
+                splits, level, _sampled(state[0].hashes, tree, settings),
+                level == settings.max_depth - 1), settings.min_instances_per_node)
 
         def add(splits: np.ndarray, values: np.ndarray) -> None:
             state[0] = state[0].grown(splits, values)
 
-        trees = _grow(starts.shape[1], settings, lambda splits, level, tree: state[0].histogram(
-            splits, level, 1, _sampled(state[0].hashes, tree, settings)), add)
+        trees = _grow(starts.shape[1], settings, best, add)
         return pd.DataFrame({"set": [number], "trees": [pickle.dumps(trees)]})
 
     found = rows.groupBy("set").applyInPandas(fit, "set int, trees binary").collect()

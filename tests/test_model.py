@@ -113,6 +113,35 @@ def test_both_ways_of_growing_trees_agree_and_leave_the_fold_out(spark, monkeypa
     assert same == [False, True, False]
 
 
+def test_only_splits_reach_the_driver_and_partitions_make_no_difference(spark, monkeypatch):
+    import pickle
+
+    from pyspark import RDD
+
+    from carepulse.operators import boosting
+    rng = random.Random(4)
+    rows = [(i % 2, i % 3, [rng.random(), rng.random(), rng.random()], int(rng.random() < 0.4),
+             rng.getrandbits(62)) for i in range(900)]
+    data = spark.createDataFrame(rows, "set int, fold int, features array<double>, label int, "
+                                       "hash long")
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        found = collect(rdd)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(boosting, "TASK_ROWS", 10)
+    monkeypatch.setattr(RDD, "collect", measured)
+    settings = boosting.GBTSettings(max_iter=5, max_depth=2, min_instances_per_node=5)
+    whole, divided = (boosting.fit_together(data.repartition(n, "hash"), 3, settings) for n in (1, 6))
+    assert sizes and max(sizes) < 10_000
+    for one, other in zip(sum(whole, []), sum(divided, [])):
+        assert np.array_equal(one.features, other.features)
+        assert np.array_equal(one.thresholds, other.thresholds)
+        assert np.array_equal(one.values, other.values)
+
+
 def test_boosted_model_beats_chance_on_held_out_rows(spark, data_dir):
     from carepulse.operators.evaluation import roc_auc
     from carepulse.plans import jobs
