@@ -28,6 +28,8 @@ MAX_BINS = 32
 CHECKPOINT_TREES = 25
 #: If no set has more rows than this, each is fitted within one task.
 TASK_ROWS = 20_000
+#: A task takes up to so many blocks before there are more tasks than cores.
+BLOCKS_PER_TASK = 64
 #: Rows whose histograms are made at once, so that they stay in the processor's cache.
 HISTOGRAM_ROWS = 32_768
 #: Gradients are multiples of this where several tasks add them up. Such sums are exact up to 2**27
@@ -187,7 +189,9 @@ def _grow_distributed(rows: DataFrame, cuts: dict[int, list[np.ndarray]], width:
     """The trees of every set, from one job per tree level over all rows.
 
     The tasks find the best splits themselves. Where a set lies in several partitions, the histograms
-    of each of its models are first shuffled to one task and added up.
+    of each of its models are first shuffled to one task and added up. Every task reports to the driver
+    at every level, so there are no more tasks than cores, however many sets and partitions there are,
+    unless a task would hold over BLOCKS_PER_TASK blocks.
     """
     n_sets, n_folds = starts.shape
     n_models = n_sets * n_folds
@@ -202,8 +206,10 @@ def _grow_distributed(rows: DataFrame, cuts: dict[int, list[np.ndarray]], width:
     blocks = rows.mapInPandas(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     n_blocks = blocks.count()
-    # A union may lay the rows of all sets in the same partitions: each block gets a task of its own.
-    states = [blocks.zipWithIndex().map(lambda pair: pair[::-1]).partitionBy(n_blocks, int).values()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_blocks, max(cores, -(-n_blocks // BLOCKS_PER_TASK)))
+    # A union may lay the rows of all sets in the same partitions: the blocks are dealt out evenly.
+    states = [blocks.zipWithIndex().map(lambda pair: pair[::-1]).partitionBy(n_tasks, int).values()
               .persist(StorageLevel.MEMORY_AND_DISK)]
     states[0].count()
     blocks.unpersist()
@@ -222,7 +228,7 @@ def _grow_distributed(rows: DataFrame, cuts: dict[int, list[np.ndarray]], width:
 
         sums = states[-1].flatMap(histograms)
         if n_blocks > n_sets:
-            sums = sums.reduceByKey(np.add, min(n_models, n_blocks))
+            sums = sums.reduceByKey(np.add, min(n_models, n_tasks))
         found = dict(sums.mapValues(
             lambda total: _best_splits(total, settings.min_instances_per_node)).collect())
         while len(states) > 1:  # the newest state is stored now
@@ -276,7 +282,10 @@ def fit_together(rows: DataFrame, n_folds: int, settings: GBTSettings = GBTSetti
     hash (long, the seed of the row's draws). Rows with a fold outside 0 to n_folds - 1 serve all
     models of their set. The order of the rows only matters for the last digits of the sums.
     """
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    # Rows that the caller keeps stay kept.
+    persist_here = not rows.storageLevel.useMemory and not rows.storageLevel.useDisk
+    if persist_here:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = rows.groupBy("set", "fold").agg(F.count("*").alias("n"), F.sum("label").alias("ones"),
                                             F.max(F.size("features")).alias("width")).collect()
     n_sets = 1 + max((r["set"] for r in sizes), default=-1)
@@ -295,7 +304,8 @@ def fit_together(rows: DataFrame, n_folds: int, settings: GBTSettings = GBTSetti
     largest = max((sum(r["n"] for r in sizes if r["set"] == i) for i in range(n_sets)), default=0)
     grow = _grow_small if largest <= TASK_ROWS else _grow_distributed
     sets = grow(rows, cuts, width, starts, settings) if n_sets else []
-    rows.unpersist()
+    if persist_here:
+        rows.unpersist()
     inner = (1 << settings.max_depth) - 1
 
     def threshold(own: list[np.ndarray], feature: int, last: int) -> float:

@@ -187,19 +187,18 @@ class Preprocessor:
         return Preprocessor(d["means"], d["stds"], d["categories"])
 
 
-ROWS_PER_PARTITION = 200_000
+ROWS_PER_PARTITION = 32_768
 
 
-def sized(df: DataFrame, keys=KEYS) -> DataFrame:
-    """Lay training rows out in about 200,000 rows per partition, by key.
+def sized(df: DataFrame, n: int, keys=KEYS) -> DataFrame:
+    """Lay ``n`` training rows out in about 32,768 rows per partition, by key.
 
     Tree fitting runs several small jobs per tree, so on small inputs the
-    task count, not the data, sets the cost; on large inputs this still
-    gives every executor work. Row subsampling draws per partition in row
-    order, so the rows are hash-partitioned and sorted by key: the same rows
-    give the same fit whatever order the upstream shuffles delivered them in.
+    task count, not the data, sets the cost; a few hundred thousand rows
+    already give every core work. The rows are hash-partitioned and sorted
+    by key: the same rows give the same fit whatever order the upstream
+    shuffles delivered them in.
     """
-    n = df.count()
     return df.repartition(max(1, -(-n // ROWS_PER_PARTITION)), *keys).sortWithinPartitions(
         *keys)
 
@@ -219,9 +218,9 @@ def _with_probability(score: Callable[[np.ndarray], np.ndarray], df: DataFrame,
     return df.withColumn(out, probability("features")).drop("features")
 
 
-def _fitting_rows(train: DataFrame, pre: Preprocessor, number: int, settings: GBTSettings,
+def _fitting_rows(train: DataFrame, n: int, pre: Preprocessor, number: int, settings: GBTSettings,
                   fold: Column) -> DataFrame:
-    return sized(pre.features(train).withColumn("fold", fold)).select(
+    return sized(pre.features(train).withColumn("fold", fold), n).select(
         F.lit(number).alias("set"), F.col("fold").cast("int").alias("fold"), "features",
         F.col(LABEL).cast("int").alias("label"),
         F.xxhash64(F.lit(settings.seed), *KEYS).alias("hash"))
@@ -230,7 +229,7 @@ def _fitting_rows(train: DataFrame, pre: Preprocessor, number: int, settings: GB
 def fit_gbt(train: DataFrame, settings: GBTSettings = GBTSettings()
             ) -> tuple[Preprocessor, BoostedTrees]:
     pre = Preprocessor.fit(train)
-    rows = _fitting_rows(train, pre, 0, settings, F.lit(-1))
+    rows = _fitting_rows(train, train.count(), pre, 0, settings, F.lit(-1))
     return pre, fit_together(rows, 1, settings)[0][0]
 
 
@@ -315,7 +314,9 @@ def fit_calibrated_sets(trains: list[DataFrame], folds: int = 5,
     fold itself. Features are scaled and encoded with statistics of the whole set.
     """
     pres = [Preprocessor.fit(train) for train in trains]
-    parts = [_fitting_rows(stratified_folds(train, folds, seed), pre, i, settings, F.col("fold"))
+    # The rows are counted before they are dealt to folds, which would sort them once more.
+    parts = [_fitting_rows(stratified_folds(train, folds, seed), train.count(), pre, i, settings,
+                           F.col("fold"))
              for i, (train, pre) in enumerate(zip(trains, pres))]
     rows = reduce(DataFrame.union, parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -142,6 +142,45 @@ def test_only_splits_reach_the_driver_and_partitions_make_no_difference(spark, m
         assert np.array_equal(one.values, other.values)
 
 
+def boosting_rows(spark, n=900):
+    rng = random.Random(6)
+    rows = [(i % 2, i % 3, [rng.random(), rng.random()], int(rng.random() < 0.4), rng.getrandbits(62))
+            for i in range(n)]
+    return spark.createDataFrame(rows, "set int, fold int, features array<double>, label int, "
+                                       "hash long")
+
+
+def test_a_few_hundred_thousand_rows_keep_several_cores_busy_at_no_more_tasks_than_cores(
+        spark, monkeypatch):
+    from pyspark import RDD
+
+    from carepulse.operators import boosting
+    assert M.sized(training_rows(spark, 20), 300_000).rdd.getNumPartitions() >= 8
+    sizes, persist = [], RDD.persist
+
+    def measured(rdd, *args):
+        sizes.append(rdd.getNumPartitions())
+        return persist(rdd, *args)
+
+    monkeypatch.setattr(boosting, "TASK_ROWS", 10)
+    monkeypatch.setattr(RDD, "persist", measured)
+    settings = boosting.GBTSettings(max_iter=2, max_depth=2, min_instances_per_node=5)
+    boosting.fit_together(boosting_rows(spark).repartition(40, "hash"), 3, settings)
+    assert len(sizes) > 2 and max(sizes[1:]) <= spark.sparkContext.defaultParallelism
+
+
+def test_fitting_leaves_rows_cached_that_the_caller_keeps(spark):
+    from carepulse.operators import boosting
+    settings = boosting.GBTSettings(max_iter=2, max_depth=2, min_instances_per_node=5)
+    rows = boosting_rows(spark)
+    boosting.fit_together(rows, 3, settings)
+    assert not rows.storageLevel.useMemory
+    rows.persist()
+    boosting.fit_together(rows, 3, settings)
+    assert rows.storageLevel.useMemory
+    rows.unpersist()
+
+
 def test_boosted_model_beats_chance_on_held_out_rows(spark, data_dir):
     from carepulse.operators.evaluation import roc_auc
     from carepulse.plans import jobs
