@@ -3,9 +3,13 @@
 Each text is sampled for seeds: five-word k-mers that their surroundings select, so two copies of a
 passage select the same ones. Every seed is matched with its first occurrence in the corpus, which
 gives one match per seed however often a passage recurs. Long seeds of 40 words are matched likewise,
-so documents that share a long passage meet even if others held its single phrases first. Matches of two documents that lie in the
-same order are chained by a Fenwick tree under a gap cost, and the chains are aligned on the words
-themselves.
+so documents that share a long passage meet even if others held its single phrases first. Matches of
+two documents that lie in the same order are chained by a Fenwick tree under a gap cost, and the
+chains are aligned on the words themselves.
+
+A changed passage can still have had each of its phrases first in another document. So all documents
+that hold the same two seeds near each other are matched as well, whoever held them first, unless
+passages found before already link them there.
 """
 
 from __future__ import annotations
@@ -31,12 +35,18 @@ SEED_SCORE = 24.0
 GAP_COST = 0.5
 MIN_WORDS = 50
 SIMILARITY = 0.8
+#: Words between the first and the last seed of a chain, at least.
+SPAN = MIN_WORDS - K - 2 * (WINDOW + K)
+#: Words between two seeds that are matched together, at most.
+REACH = 64
 #: Words beyond a chain's ends that the alignment may add.
 MARGIN = 32
 #: Words that may be passed over at once, on either side, where a passage grows beyond its chain.
 MAX_SKIP = 4
 SKIPS = sorted(((x, y) for x in range(MAX_SKIP + 1) for y in range(MAX_SKIP + 1) if x + y),
                key=lambda s: (max(s), abs(s[0] - s[1])))
+MATCHES = ["doc_id", "other_id", "places", "others"]
+PASSAGE = ["doc_id", "start", "end", "other_id", "other_start", "other_end", "similarity"]
 #: Up to so many ids are broadcast; beyond it Spark plans the join by size.
 BROADCAST_IDS = 1_000_000
 #: About so many passages are cut from one copy of a text.
@@ -240,8 +250,8 @@ def passages(runs_: np.ndarray, min_words: int, similarity: float
     return found
 
 
-def chained_matches(sampled: DataFrame) -> DataFrame:
-    """Chains of seeds that a document shares with the first document that holds them."""
+def first_matches(sampled: DataFrame) -> DataFrame:
+    """(doc_id, place, other_id, other): each seed with the first document that holds it."""
     # Read in order, so each seed is shuffled once and its rows are never held together.
     held = Window.partitionBy("seed").orderBy("doc_id", "place").rowsBetween(
         Window.unboundedPreceding, 0)
@@ -249,12 +259,17 @@ def chained_matches(sampled: DataFrame) -> DataFrame:
     # A long seed counts as two short ones, at its start and at its end.
     shifts = F.when(F.col("seed") % 2 == 0, F.array(F.lit(0))).otherwise(
         F.array(F.lit(0), F.lit(LONG - K)))
-    matches = (sampled.where("doc_id > first.doc_id")
-               .select("doc_id", "place", "first", F.explode(shifts).alias("shift"))
-               .groupBy("doc_id", F.col("first.doc_id").alias("other_id"))
-               .agg(F.collect_set(F.struct((F.col("place") + F.col("shift")).alias("place"),
-                                           (F.col("first.place") + F.col("shift")).alias("other")))
-                    .alias("m"))
+    return (sampled.where("doc_id > first.doc_id")
+            .select("doc_id", "place", "first", F.explode(shifts).alias("shift"))
+            .select("doc_id", (F.col("place") + F.col("shift")).alias("place"),
+                    F.col("first.doc_id").alias("other_id"),
+                    (F.col("first.place") + F.col("shift")).alias("other")))
+
+
+def chained_matches(matches: DataFrame) -> DataFrame:
+    """Chains of the matches of each two documents; ``long`` ones may belong to a passage."""
+    matches = (matches.groupBy("doc_id", "other_id")
+               .agg(F.collect_set(F.struct("place", "other")).alias("m"))
                .select("doc_id", "other_id", F.col("m.place").alias("places"),
                        F.col("m.other").alias("others")))
 
@@ -264,22 +279,21 @@ def chained_matches(sampled: DataFrame) -> DataFrame:
             for doc_id, other_id, places, others in rows.itertuples(index=False):
                 for own in chains(places, others):
                     x, y = places[own], others[own]
-                    if x[-1] - x[0] + K + 2 * (WINDOW + K) >= MIN_WORDS:
-                        out.append((doc_id, other_id, x, y))
-            yield pd.DataFrame(out, columns=["doc_id", "other_id", "places", "others"])
+                    out.append((doc_id, other_id, x, y, x[-1] - x[0] >= SPAN))
+            yield pd.DataFrame(out, columns=["doc_id", "other_id", "places", "others", "long"])
 
     return matches.mapInPandas(
-        link, "doc_id long, other_id long, places array<int>, others array<int>")
+        link, "doc_id long, other_id long, places array<int>, others array<int>, long boolean")
 
 
-def find_passages(documents: DataFrame, min_words: int = MIN_WORDS,
-                  similarity: float = SIMILARITY) -> DataFrame:
-    """Passages of documents that an earlier document (by doc_id) holds almost word for word.
+def aligned(documents: DataFrame, chains: DataFrame, min_words: int, similarity: float
+            ) -> DataFrame:
+    """The passages along ``chains``, each with the places of its seeds in both documents.
 
-    Returns doc_id, start and end (in words), other_id, other_start, other_end and similarity: equal
-    words over the longer side. Null and empty texts have no passages, nor have rows without doc_id.
+    The seeds of a chain that lie in none of its passages make a row whose ``end`` is 0. Seeds deep
+    inside an exact copy are left out.
     """
-    chains = checkpointed(chained_matches(seeds(documents))).select("*", F.struct(
+    chains = chains.select("*", F.struct(
         "doc_id", "other_id", F.element_at("places", 1), F.element_at("others", 1)).alias("key"))
     sides = chains.select("key", F.explode(F.array(
         F.struct(F.lit(0).alias("side"), F.col("doc_id").alias("id"), F.col("places").alias("at")),
@@ -313,11 +327,18 @@ def find_passages(documents: DataFrame, min_words: int = MIN_WORDS,
             for r in rows.itertuples(index=False):
                 a, b = (np.frombuffer(w, np.uint32) for w in (r.words, r.words2))
                 same = equal_runs(a, b, np.stack([r.at - r.low, r.at2 - r.low2], axis=1))
+                loose = np.ones(len(r.at), bool)
                 for i, p, j, q, equal in passages(same, min_words, similarity):
-                    out.append((r.a, i + r.low, p + r.low, r.b, j + r.low2, q + r.low2,
-                                equal / max(p - i, q - j)))
-            yield pd.DataFrame(out, columns=["doc_id", "start", "end", "other_id", "other_start",
-                                             "other_end", "similarity"])
+                    start, end, share = i + r.low, p + r.low, equal / max(p - i, q - j)
+                    own = (r.at >= start) & (r.at + K <= end)
+                    loose &= ~own
+                    if share == 1:
+                        own &= (r.at < start + REACH) | (r.at >= end - REACH)
+                    out.append((r.a, start, end, r.b, j + r.low2, q + r.low2, share,
+                                r.at[own], r.at2[own]))
+                if loose.any():
+                    out.append((r.a, 0, 0, r.b, 0, 0, 0.0, r.at[loose], r.at2[loose]))
+            yield pd.DataFrame(out, columns=[*PASSAGE, "places", "others"])
 
     # Texts without a chain stay where they are.
     ids = chains.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
@@ -336,7 +357,114 @@ def find_passages(documents: DataFrame, min_words: int = MIN_WORDS,
         of(1, "low").alias("low2"), of(1, "words").alias("words2"), of(1, "at").alias("at2"))
     return both.mapInPandas(
         compare, "doc_id long, start int, end int, other_id long, other_start int, other_end int, "
-                 "similarity double")
+                 "similarity double, places array<int>, others array<int>")
+
+
+def thinned(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which seeds to keep so that a word said over and over has no more of them than other text."""
+    close = np.searchsorted(places, places + 3, side="right") - np.searchsorted(places, places - 3)
+    keep = close < 5
+    dense = np.flatnonzero(~keep)
+    if len(dense):
+        keep[dense[selected(mix(keys[dense]), WINDOW)]] = True
+    return keep
+
+
+def neighbours(chains: DataFrame, checked: DataFrame) -> DataFrame:
+    """Every two seeds near each other in a document that others hold as well, under one key.
+
+    ``root`` is the earliest document that a passage found so far links with both places, or else
+    the document itself. Where that passage is an exact copy, the earlier document stands for both.
+    """
+    matches = (chains.where("not long").select(F.lit(True).alias("loose"), *MATCHES)
+               .union(checked.select(F.expr("end = 0"), *MATCHES))
+               .select("loose", "doc_id", "other_id", F.inline(F.arrays_zip("places", "others"))))
+    # The first place of a seed stands for it. If passages link all its holders, nothing is left.
+    seed = F.xxhash64("other_id", "others")
+    left = matches.where("loose").select("other_id", "others").distinct()
+    matches = matches.join(left, ["other_id", "others"], "left_semi")
+    held = matches.select(F.inline(F.array(
+        F.struct("doc_id", F.col("places").alias("place"), seed.alias("seed")),
+        F.struct(F.col("other_id").alias("doc_id"), F.col("others").alias("place"),
+                 seed.alias("seed")))))
+    held = held.groupBy("doc_id").agg(F.collect_set(F.struct("place", "seed")).alias("s"))
+    known = checked.where("end > 0").groupBy("doc_id").agg(
+        F.collect_set(F.struct("start", "end", "other_id", "similarity")).alias("p"))
+
+    def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for r in rows.itertuples(index=False):
+                order = np.lexsort((r.seed, r.place))
+                order = order[np.sort(np.unique(r.seed[order], return_index=True)[1])]
+                places, seeds_ = r.place[order], r.seed[order].view(np.uint64)
+                keep = thinned(places, seeds_)
+                places, seeds_ = places[keep], seeds_[keep]
+                low = np.searchsorted(places, places + SPAN)
+                sizes = np.searchsorted(places, places + REACH, side="right") - low
+                i = np.repeat(np.arange(len(places)), sizes)
+                j = np.arange(len(i)) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
+                root, new = np.full(len(i), r.doc_id), np.ones(len(i), bool)
+                if r.start is not None:
+                    for start, end, other_id, share in zip(r.start, r.end, r.other_id, r.similarity):
+                        # Pairs are in the order of their first place.
+                        a, b = np.searchsorted(places[i], [start, end])
+                        within = places[j[a:b]] + K <= end
+                        root[a:b][within] = np.minimum(root[a:b][within], other_id)
+                        if share == 1:
+                            new[a:b][within] = False
+                yield pd.DataFrame({
+                    "key": mix(seeds_[i] * np.uint64(31) + seeds_[j]).view(np.int64)[new],
+                    "doc_id": r.doc_id, "x": places[i][new], "y": places[j][new],
+                    "root": root[new]})
+
+    return held.join(known, "doc_id", "left").select(
+        "doc_id", "s.place", "s.seed", "p.start", "p.end", "p.other_id", "p.similarity"
+    ).mapInPandas(pair, "key long, doc_id long, x int, y int, root long")
+
+
+def other_matches(near: DataFrame) -> DataFrame:
+    """Matches of all documents that hold two seeds near each other and have different roots.
+
+    The documents outside a key's largest root meet all documents of the key.
+    """
+    near = checkpointed(near)
+    shared = near.groupBy("key", "root").count().groupBy("key").agg(
+        F.max_by("root", F.struct("count", "root")).alias("main"),
+        F.count("*").alias("roots")).where("roots > 1").select("key", "main")
+    near = checkpointed(near.join(shared, "key"))
+    outer = near.where("root != main").select("key", *(F.col(c).alias(f"{c}2")
+                                                       for c in ("doc_id", "x", "y", "root")))
+    # Two documents outside the largest root meet twice and are taken once.
+    pairs = near.join(outer, "key").where(
+        "root != root2 and doc_id != doc_id2 and (root = main or doc_id > doc_id2)")
+    later = F.col("doc_id") > F.col("doc_id2")
+
+    def match(c: str):
+        return F.struct(F.when(later, F.col(c)).otherwise(F.col(f"{c}2")).alias("place"),
+                        F.when(later, F.col(f"{c}2")).otherwise(F.col(c)).alias("other"))
+
+    return pairs.select(F.greatest("doc_id", "doc_id2").alias("doc_id"),
+                        F.least("doc_id", "doc_id2").alias("other_id"),
+                        F.inline(F.array(match("x"), match("y"))))
+
+
+def find_passages(documents: DataFrame, min_words: int = MIN_WORDS,
+                  similarity: float = SIMILARITY) -> DataFrame:
+    """Passages of documents that an earlier document (by doc_id) holds almost word for word.
+
+    Returns doc_id, start and end (in words), other_id, other_start, other_end and similarity: equal
+    words over the longer side. Null and empty texts have no passages, nor have rows without doc_id.
+    Documents that repeat the same passage are each linked with an earlier one, not all with all.
+    """
+    chains = checkpointed(chained_matches(first_matches(seeds(documents))))
+    checked = checkpointed(aligned(documents, chains.where("long"), min_words, similarity))
+    found = checked.where("end > 0").select(*PASSAGE)
+    rest = checkpointed(chained_matches(other_matches(neighbours(chains, checked))).where("long"))
+    more = aligned(documents, rest, min_words, similarity).where("end > 0").select(*PASSAGE)
+    a, b = more.alias("a"), found.alias("b")
+    known = F.expr("a.doc_id = b.doc_id and a.other_id = b.other_id and a.start >= b.start "
+                   "and a.end <= b.end")
+    return found.union(a.join(b, known, "left_anti").distinct())
 
 
 def fuzzy_passages(spark: SparkSession, folder: str) -> DataFrame:
