@@ -49,14 +49,27 @@ MATCHES = ["doc_id", "other_id", "places", "others"]
 PASSAGE = ["doc_id", "start", "end", "other_id", "other_start", "other_end", "similarity"]
 #: Up to so many ids are broadcast; beyond it Spark plans the join by size.
 BROADCAST_IDS = 1_000_000
+#: About so many pairs of seeds are handed to Spark at once.
+BATCH = 100_000
 #: About so many passages are cut from one copy of a text.
 PARTS = 256
 
 
-def selected(keys: np.ndarray, window: int) -> np.ndarray:
-    """Places of the least key of each ``window`` neighbouring ones."""
-    view = np.lib.stride_tricks.sliding_window_view(keys, min(window, len(keys)))
-    return np.unique(view.argmin(axis=1) + np.arange(len(view)))
+def selected(keys: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray:
+    """Places of the least key of each ``window`` neighbouring ones with the same owner.
+
+    Owners stand in order. All keys of an owner who has fewer are one window.
+    """
+    least, width = np.arange(len(keys)), 1
+    while width < window:  # two overlapping windows make a wider one
+        step = min(width, window - width)
+        a, b = least[:-step], least[step:]
+        least, width = np.where(keys[b] < keys[a], b, a), width + step
+    least = least[owners[:len(least)] == owners[window - 1:]]
+    bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=-1))
+    few = np.flatnonzero(np.diff(bounds) < window)
+    alone = [low + keys[low:high].argmin() for low, high in zip(bounds[few], bounds[few + 1])]
+    return np.unique(np.append(least, np.array(alone, int)))
 
 
 def repeats(owners: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,29 +98,19 @@ def seeds(documents: DataFrame) -> DataFrame:
                 hashes, counts = hash_words(values[run])
                 places, owners = shingles(hashes, counts, K)
                 keys = combine(hashes, counts, places, owners, K)
-                starts = np.flatnonzero(np.append(True, np.diff(owners) != 0)) if len(owners) else []
-                at, found, sizes = [np.zeros(0, int)], [np.zeros(0, np.uint64)], [np.zeros(0, int)]
-                for low, high in zip(starts, [*starts[1:], len(keys)]):
-                    own = keys[low:high]
-                    short = selected(own, WINDOW)
-                    at.append(low + short)
-                    found.append(own[short])
-                    sizes.append(np.full(len(short), K))
-                    n = len(own) - (LONG - K)
-                    if n > 0:
-                        total = np.zeros(n, np.uint64)
-                        for shift in range(0, LONG, K):
-                            total = mix(total * np.uint64(31) + own[shift:shift + n])
-                        long = selected(total, LONG_WINDOW)
-                        at.append(low + long)
-                        found.append(total[long])
-                        sizes.append(np.full(len(long), LONG))
-                chosen, first = np.concatenate(at), np.cumsum(counts) - counts
-                keys, sizes = np.concatenate(found), np.concatenate(sizes)
+                short = selected(keys, owners, WINDOW)
+                n = max(len(keys) - (LONG - K), 0)
+                total = np.zeros(n, np.uint64)
+                for shift in range(0, LONG, K):
+                    total = mix(total * np.uint64(31) + keys[shift:shift + n])
+                whole = np.flatnonzero(owners[:n] == owners[LONG - K:])
+                long = whole[selected(total[whole], owners[whole], LONG_WINDOW)]
+                chosen, first = np.append(short, long), np.cumsum(counts) - counts
+                keys = np.append(keys[short], total[long])
+                odd = (np.arange(len(chosen)) >= len(short)).astype(np.uint64)
                 again, numbered = repeats(owners[chosen], keys)
                 chosen = np.append(chosen, chosen[again])
-                long = (np.append(sizes, sizes[again]) == LONG).astype(np.uint64)
-                keys = np.append(keys, numbered) & ~np.uint64(1) | long
+                keys = np.append(keys, numbered) & ~np.uint64(1) | np.append(odd, odd[again])
                 yield pd.DataFrame({"doc_id": ids[run][owners[chosen]],
                                     "place": places[chosen] - first[owners[chosen]],
                                     "seed": keys.view(np.int64)})
@@ -155,8 +158,35 @@ def chain(places: np.ndarray, others: np.ndarray) -> list[list[int]]:
     return chains
 
 
+def rising_chains(travel: list[int]) -> list[list[int]]:
+    """What ``chains`` finds if both places rise from match to match; ``travel`` is their sum.
+
+    The best predecessor is then always the match before, so no tree is needed.
+    """
+    left, found = list(range(len(travel))), []
+    while left:
+        rest, start, end, score, best = [], 0, 0, SEED_SCORE, SEED_SCORE
+        for n in range(1, len(left)):
+            gain = score - GAP_COST * (travel[left[n]] - travel[left[n - 1]])
+            if gain > 0:
+                score = SEED_SCORE + gain
+                if score > best:
+                    end, best = n, score
+            else:
+                found.append(left[start:end + 1])
+                rest += left[end + 1:n]
+                start, end, score, best = n, n, SEED_SCORE, SEED_SCORE
+        found.append(left[start:end + 1])
+        left = rest + left[end + 1:]
+    return found
+
+
 def chains(places: np.ndarray, others: np.ndarray) -> list[np.ndarray]:
     """Chains that cover every match; what a best chain leaves out is chained again."""
+    order = np.argsort(places)
+    x, y = places[order], others[order]
+    if (x[1:] > x[:-1]).all() and (y[1:] > y[:-1]).all():
+        return [order[c] for c in rising_chains((x + y).tolist())]
     left, found = np.arange(len(places)), []
     while len(left):
         own = [left[c] for c in chain(places[left], others[left])]
@@ -275,8 +305,10 @@ def chained_matches(matches: DataFrame) -> DataFrame:
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
+            single = rows["places"].map(len) == 1
+            yield rows[single].assign(long=False)
             out = []
-            for doc_id, other_id, places, others in rows.itertuples(index=False):
+            for doc_id, other_id, places, others in rows[~single].itertuples(index=False):
                 for own in chains(places, others):
                     x, y = places[own], others[own]
                     out.append((doc_id, other_id, x, y, x[-1] - x[0] >= SPAN))
@@ -366,7 +398,7 @@ def thinned(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
     keep = close < 5
     dense = np.flatnonzero(~keep)
     if len(dense):
-        keep[dense[selected(mix(keys[dense]), WINDOW)]] = True
+        keep[dense[selected(mix(keys[dense]), np.zeros(len(dense), int), WINDOW)]] = True
     return keep
 
 
@@ -392,7 +424,9 @@ def neighbours(chains: DataFrame, checked: DataFrame) -> DataFrame:
         F.collect_set(F.struct("start", "end", "other_id", "similarity")).alias("p"))
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["key", "doc_id", "x", "y", "root"]
         for rows in batches:
+            out, total = [], 0
             for r in rows.itertuples(index=False):
                 order = np.lexsort((r.seed, r.place))
                 order = order[np.sort(np.unique(r.seed[order], return_index=True)[1])]
@@ -403,19 +437,26 @@ def neighbours(chains: DataFrame, checked: DataFrame) -> DataFrame:
                 sizes = np.searchsorted(places, places + REACH, side="right") - low
                 i = np.repeat(np.arange(len(places)), sizes)
                 j = np.arange(len(i)) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
+                if not len(i):
+                    continue
+                x, y = places[i], places[j]
                 root, new = np.full(len(i), r.doc_id), np.ones(len(i), bool)
                 if r.start is not None:
                     for start, end, other_id, share in zip(r.start, r.end, r.other_id, r.similarity):
                         # Pairs are in the order of their first place.
-                        a, b = np.searchsorted(places[i], [start, end])
-                        within = places[j[a:b]] + K <= end
+                        a, b = np.searchsorted(x, [start, end])
+                        within = y[a:b] + K <= end
                         root[a:b][within] = np.minimum(root[a:b][within], other_id)
                         if share == 1:
                             new[a:b][within] = False
-                yield pd.DataFrame({
-                    "key": mix(seeds_[i] * np.uint64(31) + seeds_[j]).view(np.int64)[new],
-                    "doc_id": r.doc_id, "x": places[i][new], "y": places[j][new],
-                    "root": root[new]})
+                keys = mix(seeds_[i] * np.uint64(31) + seeds_[j]).view(np.int64)
+                out.append((keys[new], np.full(new.sum(), r.doc_id), x[new], y[new], root[new]))
+                total += len(i)
+                if total >= BATCH:
+                    yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*out)))))
+                    out, total = [], 0
+            if out:
+                yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*out)))))
 
     return held.join(known, "doc_id", "left").select(
         "doc_id", "s.place", "s.seed", "p.start", "p.end", "p.other_id", "p.similarity"
